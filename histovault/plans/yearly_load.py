@@ -392,6 +392,29 @@ class YearlyLoad:
             else:
                 self.run_period(period, targets)
 
+    def reload_vault(self, period: Period) -> DataFrame:
+        """Recompute the vault tables of one period from the store rows of that period.
+
+        The vault state before the period is the starting point; store tables
+        are only read.  Returns the vault tables' row counts after the run.
+        """
+        tables = [t for t in LOAD_TABLES + self.options.extra_tables if t in VAULT_TABLES]
+        self._run_stage(tables, self.load_vault_table, period)
+        return self._counts_frame(tables, period)
+
+    def reload_store_period(self, period: Period) -> DataFrame:
+        """Replace one period's partition of the four fact stores from current staging rows."""
+        tables = ["ods_payment", "ods_billing", "ods_traffic", "ods_issue"]
+        self._run_stage(tables, self._load_store_table, period)
+        rows = [(t, self.store.partition(t, period.year).count()) for t in tables]
+        return self.spark.createDataFrame([(t, period.start, n) for t, n in rows],
+                                          "table_name string, tech_dt timestamp_ntz, row_count bigint")
+
+    def _counts_frame(self, tables: list[str], period: Period) -> DataFrame:
+        counts = self.row_counts(tables, period)
+        return self.spark.createDataFrame([(t, period.start, n) for t, n in counts],
+                                          "table_name string, tech_dt timestamp_ntz, row_count bigint")
+
     def completion_log(self) -> DataFrame:
         return self.store.completion_log().select("table_name", "tech_dt", "row_count")
 
