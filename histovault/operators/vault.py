@@ -87,7 +87,7 @@ def load_driving_link(open_rows: DataFrame, batch: DataFrame, driving: list[str]
          .select(*natural, "load_dttm", *[expr.alias(name) for name, expr in derived.items()]))
     o = open_rows.select(*[F.col(c).alias("o_" + c) for c in schema.fieldNames()])
     bb = b.select(*[F.col(c).alias("b_" + c) for c in b.columns])
-    on = [o["o_" + k].eqNullSafe(bb["b_" + k]) for k in driving]
+    on = [o["o_" + k] == bb["b_" + k] for k in driving]
     cond_join = on[0]
     for c in on[1:]:
         cond_join = cond_join & c
@@ -280,9 +280,9 @@ def merge_versions(open_rows: DataFrame, runs: DataFrame, keys: list[str], hash_
     fields = schema.fieldNames()
     o = open_rows.select(*[F.col(c).alias("o_" + c) for c in fields])
     r = runs.select(*[F.col(c).alias("r_" + c) for c in fields])
-    cond = o["o_" + keys[0]].eqNullSafe(r["r_" + keys[0]])
+    cond = o["o_" + keys[0]] == r["r_" + keys[0]]
     for k in keys[1:]:
-        cond = cond & o["o_" + k].eqNullSafe(r["r_" + k])
+        cond = cond & (o["o_" + k] == r["r_" + k])
     j = o.join(r, cond, "full_outer")
     part = [F.coalesce(F.col("o_" + k), F.col("r_" + k)) for k in keys]
     w = Window.partitionBy(*part)
