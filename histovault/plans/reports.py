@@ -251,7 +251,7 @@ def vault_key_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def _overlaps(df: DataFrame, key: list[str]) -> DataFrame:
     w = Window.partitionBy(*key).orderBy("eff_dt", "exp_dt")
     prev_end = F.max("exp_dt").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return df.where(prev_end >= F.col("eff_dt")).select(*key).distinct()
+    return df.withColumn("_prev_end", prev_end).where(F.col("_prev_end") >= F.col("eff_dt")).select(*key).distinct()
 
 
 def audit_vault(tables: dict[str, DataFrame]) -> DataFrame:

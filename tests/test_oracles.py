@@ -1,6 +1,7 @@
 """Every table with a SQL statement of its content matches it exactly, on clean and on odd data."""
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -43,3 +44,28 @@ def test_matches_sql(spark, data_dir, dataset, name):
     cols, only_spark, only_sql, n_spark, n_sql = diff(_frame(spark, folder, name), con, ORACLE_SQL[name])
     assert (only_spark, only_sql) == ([], []), f"{name}: {n_spark} vs {n_sql} rows"
     assert n_spark == n_sql
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_vault_keeps_history_invariants(spark, data_dir, dataset):
+    from histovault.plans.reports import audit_vault
+    from histovault.plans.vault_model import VAULT_TABLES
+
+    load = _loaded(spark, os.path.join(data_dir, dataset))
+    audit = audit_vault({t: load.final(t) for t in VAULT_TABLES}).collect()
+    assert len(audit) > 100
+    assert [tuple(r) for r in audit if r.violations] == []
+
+
+def test_rerunning_latest_period_changes_nothing(spark, data_dir):
+    from histovault.functions.periods import Period
+
+    load = _loaded(spark, os.path.join(data_dir, "sf0.001"))
+    names = ["dds_sat_user_prop", "dds_link_device_users", "dds_link_payment_users", "dds_hub_traffic",
+             "ods_mdm_user", "dm_tfct_agg_year"]
+    before = {n: Counter(map(tuple, load.final(n).drop("load_dttm" if n == "dm_tfct_agg_year" else "x").collect()))
+              for n in names}
+    load.run_period(Period(2019))
+    after = {n: Counter(map(tuple, load.final(n).drop("load_dttm" if n == "dm_tfct_agg_year" else "x").collect()))
+             for n in names}
+    assert before == after
