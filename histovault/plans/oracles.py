@@ -306,7 +306,93 @@ ISSUE_COUNT_BY_USER_YEAR = f"""WITH {store_cte('ods_issue')}, live AS (
 SELECT tech_dt, user_id, CAST(y AS INTEGER) AS year, count(DISTINCT hashsum) AS issue_cnt
 FROM per_year WHERE rn = 1 GROUP BY tech_dt, user_id, y"""
 
+def attribute_hash_sql(cols: list[str], ts_cols: tuple[str, ...] = ()) -> str:
+    """The satellites' change hash: MD5 of the escaped, null-marked attribute texts."""
+    return "md5(" + composite_text(cols, ts_cols) + ")"
+
+
+# Satellites with one live row per key and period: every changed row opens a version at its
+# event time (cut to the second) that lasts until the key's next version.
+_EVENT_SATS = {
+    "dds_sat_payment_prop": ("ods_payment", ["pay_doc_num"], "pay_date",
+                             [("payment_sum_rub", '"sum"'), ("payment_dttm", "pay_date")], ["payment_key"]),
+    "dds_sat_billing_prop": ("ods_billing", BILLING_KEY, "created_at",
+                             [("billing_sum_rub", '"sum"'), ("billing_dttm", "created_at")], ["billing_key"]),
+    "dds_sat_traffic_prop": ("ods_traffic", TRAFFIC_KEY, "timestamp_src",
+                             [("traffic_dttm", "timestamp_src"), ("traffic_in_b", "bytes_received"),
+                              ("traffic_out_b", "bytes_sent")], ["traffic_key"]),
+}
+
+
+def _event_sat_sql(name: str) -> str:
+    store, keys, time, attrs, key_cols = _EVENT_SATS[name]
+    k = ", ".join(keys)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+    attr_sel = ", ".join(f"{src} AS {out}" for out, src in attrs)
+    ts_attrs = tuple(out for out, src in attrs if src in ("pay_date", "created_at", "timestamp_src"))
+    h = attribute_hash_sql([out for out, _ in attrs], ts_attrs)
+    return f"""WITH {store_cte(store)}, src AS (
+  SELECT {k}, {attr_sel}, load_dttm, tech_dt, date_trunc('second', {time}) AS eff_dt FROM {store}_loaded
+  WHERE del_ind = 0 AND {not_null}
+), hashed AS (
+  SELECT *, {h} AS hashsum FROM src
+), marked AS (
+  SELECT *, lag(hashsum) OVER (PARTITION BY {k} ORDER BY tech_dt) AS prev FROM hashed
+), versions AS (
+  SELECT * FROM marked WHERE prev IS NULL OR prev <> hashsum
+)
+SELECT {", ".join(f"{_K[c]} AS {c}" for c in key_cols)}, {k}, {", ".join(out for out, _ in attrs)}, load_dttm,
+  eff_dt, coalesce(lead(eff_dt) OVER (PARTITION BY {k} ORDER BY eff_dt) - INTERVAL 1 SECOND, {OPEN}) AS exp_dt,
+  hashsum
+FROM versions"""
+
+
+DDS_SAT_ISSUE_PROP = f"""WITH {store_cte('ods_issue')}, src AS (
+  SELECT hashsum AS hashsum_src, start_time AS issue_start_dttm, end_time AS issue_end_dttm, title AS issue_title,
+    description AS issue_note, load_dttm, tech_dt FROM ods_issue_loaded WHERE del_ind = 0 AND hashsum IS NOT NULL
+), hashed AS (
+  SELECT *, {attribute_hash_sql(['issue_start_dttm', 'issue_end_dttm', 'issue_title', 'issue_note'],
+                                ('issue_start_dttm', 'issue_end_dttm'))} AS hashsum FROM src
+), marked AS (
+  SELECT *, lag(hashsum) OVER (PARTITION BY hashsum_src ORDER BY tech_dt) AS prev FROM hashed
+), versions AS (
+  SELECT * FROM marked WHERE prev IS NULL OR prev <> hashsum
+)
+SELECT md5(hashsum_src) AS issue_key, hashsum_src, issue_start_dttm, issue_end_dttm, issue_title, issue_note,
+  load_dttm, tech_dt AS eff_dt,
+  coalesce(lead(tech_dt) OVER (PARTITION BY hashsum_src ORDER BY tech_dt) - INTERVAL 1 SECOND, {OPEN}) AS exp_dt,
+  hashsum
+FROM versions"""
+
+
+def _billing_per_sql(close_missing: bool) -> str:
+    """Billing-period versions: attributes follow from the text, so a version changes only by absence."""
+    end = ("CASE WHEN max(y) = 2019 THEN " + OPEN + " ELSE make_timestamp(CAST(max(y) AS BIGINT), 12, 31, 23, 59, 59) END"
+           if close_missing else OPEN)
+    group = "billing_period, y - rn" if close_missing else "billing_period"
+    return f"""WITH {store_cte('ods_billing')}, src AS (
+  SELECT billing_period, year(tech_dt) AS y, min(load_dttm) AS load_dttm FROM ods_billing_loaded
+  WHERE del_ind = 0 AND billing_period IS NOT NULL GROUP BY billing_period, y
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY billing_period ORDER BY y) AS rn FROM src
+), versions AS (
+  SELECT billing_period, min(y) AS fy, arg_min(load_dttm, y) AS load_dttm, {end} AS exp_dt
+  FROM numbered GROUP BY {group}
+), parts AS (
+  SELECT *, {_period_year('billing_period')} AS billing_year, {_period_year_month('billing_period')} AS billing_year_month
+  FROM versions
+)
+SELECT md5(billing_period) AS billing_per_key, billing_period, billing_year, billing_year_month, load_dttm,
+  make_timestamp(CAST(fy AS BIGINT), 1, 1, 0, 0, 0) AS eff_dt, exp_dt,
+  {attribute_hash_sql(['billing_year', 'billing_year_month'])} AS hashsum
+FROM parts"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    **{n: _event_sat_sql(n) for n in _EVENT_SATS},
+    "dds_sat_issue_prop": DDS_SAT_ISSUE_PROP,
+    "dds_sat_billing_per": _billing_per_sql(False),
+    "dds_sat_billing_per_close_missing": _billing_per_sql(True),
     **{n: _store_sql(n) for n in _STORE},
     **{n: _hub_sql(n) for n in [*_FACT_HUBS, *_MDM_HUBS]},
     **{n: _driving_sql(n) for n in _DRIVING},
