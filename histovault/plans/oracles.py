@@ -388,7 +388,94 @@ SELECT md5(billing_period) AS billing_per_key, billing_period, billing_year, bil
 FROM parts"""
 
 
+_SNAP_DATES = "(SELECT make_timestamp(y, 1, 1, 0, 0, 0) FROM range(2013, 2020) t(y))"
+_MDM_COLS = "user_id, legal_type, district, registered_at, billing_mode, is_vip, hashsum, src_name, load_dttm"
+
+# Master-data history from the yearly snapshots: islands of consecutive presence with equal hash are
+# live versions; a gap after a version is one tombstone copying it.
+ODS_MDM_USER = f"""WITH snaps AS (
+  SELECT DISTINCT {_MDM_COLS}, CAST(year(snapshot_dt) AS BIGINT) AS y FROM mdm_user_snapshot
+  WHERE snapshot_dt IN {_SNAP_DATES}
+), marked AS (
+  SELECT *, CASE WHEN lag(y) OVER w IS NULL OR lag(y) OVER w <> y - 1 OR lag(hashsum) OVER w IS DISTINCT FROM hashsum
+                 THEN 1 ELSE 0 END AS is_start
+  FROM snaps WINDOW w AS (PARTITION BY user_id ORDER BY y)
+), grouped AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY user_id ORDER BY y) AS grp FROM marked
+), spans AS (
+  SELECT *, max(y) OVER (PARTITION BY user_id, grp) AS ly FROM grouped
+), versions AS (
+  SELECT *, lead(y) OVER (PARTITION BY user_id ORDER BY y) AS nfy FROM spans WHERE is_start = 1
+)
+SELECT {_MDM_COLS}, make_timestamp(y, 1, 1, 0, 0, 0) AS eff_dttm,
+  CASE WHEN ly = 2019 THEN {OPEN} ELSE make_timestamp(ly, 12, 31, 23, 59, 59) END AS exp_dttm, 0 AS del_ind
+FROM versions
+UNION ALL
+SELECT {_MDM_COLS}, make_timestamp(ly + 1, 1, 1, 0, 0, 0),
+  CASE WHEN nfy IS NULL THEN {OPEN} ELSE make_timestamp(nfy - 1, 12, 31, 23, 59, 59) END, 1
+FROM versions WHERE ly < 2019 AND (nfy IS NULL OR nfy > ly + 1)"""
+
+PAYMENT_BY_USER_YEAR = f"""WITH {store_cte('ods_payment')}, {store_cte('ods_billing')}, live AS (
+  SELECT pay_doc_num, tech_dt, "sum",
+    last_value(user_id IGNORE NULLS) OVER w AS uid,
+    last_value(billing_period IGNORE NULLS) OVER w AS bp
+  FROM ods_payment_loaded WHERE del_ind = 0
+  WINDOW w AS (PARTITION BY pay_doc_num ORDER BY tech_dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), billed AS (
+  SELECT billing_period, min(tech_dt) AS first_dt FROM ods_billing_loaded
+  WHERE del_ind = 0 AND billing_period IS NOT NULL GROUP BY billing_period
+)
+SELECT l.tech_dt, l.uid AS user_id, {_period_year('l.bp')} AS billing_year,
+  CAST(sum(l."sum") / 1000 AS DECIMAL(38,5)) AS payment_sum_rub_th
+FROM live l JOIN billed b ON b.billing_period = l.bp AND b.first_dt <= l.tech_dt
+WHERE l.uid IS NOT NULL AND {_PERIOD_OK.format(c='l.bp')}
+GROUP BY l.tech_dt, l.uid, 3"""
+
+USER_YEAR_MEASURES = f"""WITH b AS ({BILLING_BY_USER_YEAR}), p AS ({PAYMENT_BY_USER_YEAR}),
+i AS ({ISSUE_COUNT_BY_USER_YEAR}), t AS ({TRAFFIC_GB_BY_USER_YEAR}),
+cal AS ({BILLING_YEAR_CALENDAR}),
+known AS (
+  SELECT make_timestamp(years.y, 1, 1, 0, 0, 0) AS tech_dt, f.user_id
+  FROM (SELECT user_id, min(year(snapshot_dt)) AS fy FROM mdm_user_snapshot WHERE snapshot_dt IN {_SNAP_DATES}
+        GROUP BY user_id) f JOIN range(2013, 2020) years(y) ON years.y >= f.fy
+), u AS (
+  SELECT tech_dt, user_id, billing_year AS year, billing_sum_rub_th AS bs, NULL AS ps, NULL AS ic, NULL AS tg FROM b
+  UNION ALL SELECT tech_dt, user_id, billing_year, NULL, payment_sum_rub_th, NULL, NULL FROM p
+  UNION ALL SELECT tech_dt, user_id, year, NULL, NULL, issue_cnt, NULL FROM i
+  UNION ALL SELECT tech_dt, user_id, year, NULL, NULL, NULL, traffic_amount_gb FROM t
+)
+SELECT u.tech_dt, u.user_id, CAST(u.year AS INTEGER) AS year,
+  CAST(coalesce(sum(bs), 0) AS DECIMAL(38,5)) AS billing_sum_rub_th,
+  CAST(coalesce(sum(ps), 0) AS DECIMAL(38,5)) AS payment_sum_rub_th,
+  CAST(coalesce(sum(ic), 0) AS DECIMAL(38,0)) AS issue_cnt,
+  CAST(coalesce(sum(tg), 0) AS DECIMAL(38,12)) AS traffic_amount_gb
+FROM u
+WHERE EXISTS (SELECT 1 FROM known k WHERE k.tech_dt = u.tech_dt AND k.user_id = u.user_id)
+  AND EXISTS (SELECT 1 FROM cal c WHERE c.tech_dt = u.tech_dt AND c.billing_year = u.year)
+GROUP BY u.tech_dt, u.user_id, u.year"""
+
+# The yearly fact without its run-clock column: measures summed by the attributes of the user's
+# master-data version valid at the end of the load year.
+DM_TFCT_AGG_YEAR_MEASURES = f"""WITH m AS ({USER_YEAR_MEASURES}), hist AS ({ODS_MDM_USER}), attrs AS (
+  SELECT h.user_id, make_timestamp(years.y, 1, 1, 0, 0, 0) AS tech_dt, h.legal_type, h.district, h.billing_mode,
+    strftime(h.registered_at, '%Y%m') AS reg_per, h.is_vip
+  FROM hist h JOIN range(2013, 2020) years(y)
+    ON h.del_ind = 0 AND h.eff_dttm <= make_timestamp(years.y, 12, 31, 23, 59, 59)
+   AND h.exp_dttm >= make_timestamp(years.y, 12, 31, 23, 59, 59)
+)
+SELECT m.year, md5(a.legal_type) AS segment_key, md5(a.district) AS distr_key, md5(a.billing_mode) AS billing_mode_key,
+  md5(a.reg_per) AS reg_per_key, a.legal_type, a.district, a.billing_mode, a.reg_per, a.is_vip AS is_premial_type,
+  CAST(sum(m.billing_sum_rub_th) AS DECIMAL(38,5)) AS billing_sum_rub_th,
+  CAST(sum(m.payment_sum_rub_th) AS DECIMAL(38,5)) AS payment_sum_rub_th,
+  CAST(sum(m.issue_cnt) AS DECIMAL(38,0)) AS issue_cnt,
+  CAST(sum(m.traffic_amount_gb) AS DECIMAL(38,12)) AS traffic_amount_gb, m.tech_dt
+FROM m JOIN attrs a ON a.user_id = m.user_id AND a.tech_dt = m.tech_dt
+GROUP BY m.tech_dt, m.year, a.legal_type, a.district, a.billing_mode, a.reg_per, a.is_vip"""
+
 ORACLE_SQL: dict[str, str] = {
+    "ods_mdm_user": ODS_MDM_USER,
+    "payment_by_user_year": PAYMENT_BY_USER_YEAR,
+    "user_year_measures": USER_YEAR_MEASURES,
     **{n: _event_sat_sql(n) for n in _EVENT_SATS},
     "dds_sat_issue_prop": DDS_SAT_ISSUE_PROP,
     "dds_sat_billing_per": _billing_per_sql(False),

@@ -69,3 +69,15 @@ def test_rerunning_latest_period_changes_nothing(spark, data_dir):
     after = {n: Counter(map(tuple, load.final(n).drop("load_dttm" if n == "dm_tfct_agg_year" else "x").collect()))
              for n in names}
     assert before == after
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_mart_fact_matches_sql(spark, data_dir, dataset):
+    from histovault.plans.oracles import DM_TFCT_AGG_YEAR_MEASURES
+
+    folder = os.path.join(data_dir, dataset)
+    fact = _loaded(spark, folder).final("dm_tfct_agg_year")
+    assert fact.select("load_dttm").distinct().count() == 1
+    _, only_spark, only_sql, n_spark, n_sql = diff(fact.drop("load_dttm"), duck(folder), DM_TFCT_AGG_YEAR_MEASURES)
+    assert (only_spark, only_sql) == ([], [])
+    assert n_spark == n_sql > 0
