@@ -10,6 +10,7 @@ restart continues with the first one missing.
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -382,15 +383,70 @@ class YearlyLoad:
         return self.store.partition("completed_periods", period.year).drop(PERIOD_COLUMN)
 
     def backfill(self, targets: list[str] | None = None, record: bool = True) -> None:
-        """Load every period oldest first, continuing after the last completed one."""
+        """Load every period oldest first, continuing after the first period not completed.
+
+        A vault table only needs its own previous period and the store of the
+        current one, so each table runs its periods as an independent chain and
+        the chains proceed concurrently.  The store is loaded first (fact
+        periods in parallel, the master-data history in order); the mart of a
+        period and its completion record wait until every chain has passed it.
+        """
+        tables = targets or LOAD_TABLES + self.options.extra_tables
+        order = closure(tables)
         done = set(self.store.completed_years()) if record else set()
-        for period in self.all_periods:
-            if period.year in done:
-                continue
-            if record:
-                self.run_and_record(period, targets)
-            else:
-                self.run_period(period, targets)
+        todo = [p for p in self.all_periods if p.year not in done]
+        if not todo:
+            return
+        workers = max(1, self.options.parallelism)
+        facts = [t for t in order if t in ODS_TABLES and t != "ods_mdm_user"]
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = [pool.submit(self._load_store_table, t, p) for t in facts for p in todo]
+            if "ods_mdm_user" in order:
+                futures.append(pool.submit(lambda: [self.load_mdm_history(p) for p in todo]))
+            for f in futures:
+                f.result()
+
+        vault = [t for t in order if t in VAULT_TABLES]
+        progress = {t: 0 for t in vault}
+        failure: list[BaseException] = []
+        cond = threading.Condition()
+
+        def chain(table: str) -> None:
+            try:
+                for p in todo:
+                    self.load_vault_table(table, p)
+                    with cond:
+                        progress[table] = p.year
+                        cond.notify_all()
+            except BaseException as exc:
+                with cond:
+                    failure.append(exc)
+                    cond.notify_all()
+
+        limiter = threading.Semaphore(max(workers, 2))
+
+        def limited(table: str) -> None:
+            with limiter:
+                chain(table)
+
+        threads = [threading.Thread(target=limited, args=(t,), daemon=True) for t in vault]
+        for th in threads:
+            th.start()
+        try:
+            for p in todo:
+                with cond:
+                    cond.wait_for(lambda: failure or all(v >= p.year for v in progress.values()))
+                    if failure:
+                        raise failure[0]
+                self.run_period(p, tables, stages=("mart",))
+                if record:
+                    counts = self.row_counts(tables, p)
+                    self.store.mark_completed(p.year, counts, p.start)
+        finally:
+            for th in threads:
+                th.join()
+        if failure:
+            raise failure[0]
 
     def reload_vault(self, period: Period) -> DataFrame:
         """Recompute the vault tables of one period from the store rows of that period.
