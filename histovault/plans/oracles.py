@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: independent, set-based statements of what the warehouse tables hold.
+"""SQL for DuckDB: independent, set-based statements of what the warehouse tables hold.
 
 Each statement runs over the staging tables registered as views under their
 own names and computes a table for all periods at once, without the yearly

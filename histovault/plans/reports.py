@@ -182,7 +182,9 @@ def staging_quality_report(spark: SparkSession, folder: str, quarantine_path: st
 
     Rules: null_key, bad_period, outside (event time in no period), repeat
     (extra copies of an identical row) and end_before_start (tickets).
-    Rows with a null key part are written to a quarantine table.
+    Rows with a null key part are written to a quarantine table at
+    ``quarantine_path`` (which must not exist yet) or a new folder under the
+    shared checkpoint folder.
     """
     feeds = StagingFeeds(spark, folder)
     periods = _periods()
@@ -221,7 +223,7 @@ def staging_quality_report(spark: SparkSession, folder: str, quarantine_path: st
         quarantine.append(df.where(null_key).select(F.lit(name).alias("table_name"), F.lit("null_key").alias("rule"),
                                                     F.to_json(F.struct(*df.columns)).alias("row")))
     q = reduce(DataFrame.unionByName, quarantine)
-    q.write.mode("overwrite").parquet(quarantine_path or new_state_root(spark, "quarantine"))
+    q.write.mode("errorifexists").parquet(quarantine_path or new_state_root(spark, "quarantine"))
     out = reduce(DataFrame.unionByName, counts)
     return out.where(F.col("row_count") > 0)
 
