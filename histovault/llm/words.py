@@ -57,13 +57,14 @@ def _power(base: int, n: int, name: str) -> np.ndarray:
 class Words:
     """Words of a run of documents: ``hashes[first[i]:first[i + 1]]`` are those of document i.
 
-    ``starts`` and ``ends`` are byte offsets into ``data``.
+    ``starts`` and ``ends`` are byte offsets into ``data``; ``stems`` hashes the words' first bytes.
     """
 
     hashes: np.ndarray
     first: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    stems: np.ndarray
     data: np.ndarray
 
 
@@ -78,8 +79,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _hash_piece(data: np.ndarray, codes: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, starts and ends in ``data``; no word reaches across ``cuts``."""
+def _hash_piece(data: np.ndarray, codes: np.ndarray, cuts: np.ndarray, stem: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, starts, ends and stem hashes in ``data``; no word reaches across ``cuts``."""
     coded = codes[data]
     inside = coded != 0
     begins = inside.copy()
@@ -91,8 +92,9 @@ def _hash_piece(data: np.ndarray, codes: np.ndarray, cuts: np.ndarray) -> tuple[
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(coded * _power(_BASE, len(data), "up"), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power(_INVERSE, len(data), "down")[starts]
-    return mixed(hashes), starts, ends
+    back = _power(_INVERSE, len(data), "down")[starts]
+    stems = mixed((sums[np.minimum(ends, starts + stem)] - sums[starts]) * back) if stem else starts[:0].astype(np.uint64)
+    return mixed((sums[ends] - sums[starts]) * back), starts, ends, stems
 
 
 def _next_separator(data: np.ndarray, codes: np.ndarray, at: int) -> int:
@@ -104,8 +106,8 @@ def _next_separator(data: np.ndarray, codes: np.ndarray, at: int) -> int:
     return len(data)
 
 
-def hash_words(column: pa.Array, codes: np.ndarray) -> Words:
-    """Hash every word of every text, whatever its length."""
+def hash_words(column: pa.Array, codes: np.ndarray, stem: int = 0) -> Words:
+    """Hash every word of every text, whatever its length, and its first ``stem`` bytes if asked."""
     data, bounds = text_bytes(column)
     parts, at = [], 0
     while at < len(data):
@@ -117,11 +119,13 @@ def hash_words(column: pa.Array, codes: np.ndarray) -> Words:
             else:
                 to = _next_separator(data, codes, to)
         cuts = bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, to)] - at
-        hashes, starts, ends = _hash_piece(data[at:to], codes, cuts)
-        parts.append((hashes, starts + at, ends + at))
+        hashes, starts, ends, stems = _hash_piece(data[at:to], codes, cuts, stem)
+        parts.append((hashes, starts + at, ends + at, stems))
         at = to
-    hashes, starts, ends = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data)
+    if not parts:
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    hashes, starts, ends, stems = (np.concatenate(x) for x in zip(*parts))
+    return Words(hashes, np.searchsorted(starts, bounds), starts, ends, stems, data)
 
 
 def text_slices(batch: pa.RecordBatch, column: str, size: int = 4 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
