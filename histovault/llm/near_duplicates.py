@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histovault.llm.components import connected_components
-from histovault.llm.tables import read_table, settled
+from histovault.llm.tables import read_table, settled, small
 from histovault.llm.words import SPACED, hash_words, mixed, text_slices
 
 RETAINED = 48
@@ -36,8 +36,6 @@ RARE_KEYS, COMMON_KEYS = 16, 8
 BLOCK_SHINGLES = 300_000
 #: A sketch this far below the threshold (in similarity) rules a pair out: five standard deviations.
 SKETCH_MARGIN = 0.28
-#: Up to so many keys are sent to every task; beyond it both sides are shuffled.
-BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -93,11 +91,6 @@ def _full_sets(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of keys for broadcasting if it is small enough."""
-    return F.broadcast(df) if rows <= BROADCAST_KEYS else df
-
-
 def _pairs_in_lists(keys: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of nodes in a common list whose sizes allow the similarity."""
     lists = keys.groupBy("value").agg(F.collect_list(F.struct("node", "n_shingles")).alias("members")).filter(F.size("members") > 1)
@@ -209,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     listed = nodes.select("node", "n_shingles", F.posexplode("retained").alias("rank", "value"))
     common = settled(listed.groupBy("value").count().filter(F.col("count") > LIST_NODES).select("value", F.lit(True).alias("common")))
-    marked = listed.join(_small(common, common.count()), "value", "left")
+    marked = listed.join(small(common), "value", "left")
     keyed = marked.groupBy("node", "n_shingles").agg(F.array_sort(F.collect_list(F.when(F.col("common").isNull(), F.struct("rank", "value")))).alias("rare"), F.count("*").alias("n"))
     keyed = settled(keyed.select("node", "n_shingles", F.slice("rare", 1, RARE_KEYS)["value"].alias("rare"), (2 * F.size("rare") < F.col("n")).alias("in_common")))
 
@@ -222,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(members.select("node")).distinct()
     wanted = settled(nodes.join(wanted, "node", "left_semi").select(F.col("doc_id").alias("wanted")).distinct())
-    texts = docs.join(_small(wanted, wanted.count()), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    texts = docs.join(small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     sets = settled(texts.select("text").mapInArrow(_full_sets(similarity.words), "node long, shingles binary").dropDuplicates(["node"]))
 
     for side in ("a", "b"):

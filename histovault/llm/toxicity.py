@@ -172,11 +172,12 @@ def _calibrate(model: ToxicityModel, held: pd.DataFrame) -> None:
     best = _evidence(held["best"].to_numpy(), held["n_words"].to_numpy(), model)
     x, y = _features(best, np.where(best > -np.log(SIGNIFICANT), best, 0)), held["toxic"].to_numpy(float)
     balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
-    weights = usual = np.array(USUAL_WEIGHTS)
-    for _ in range(25):
+    usual, weights = np.array(USUAL_WEIGHTS), np.zeros(3)
+    for _ in range(100):
         p = 1 / (1 + np.exp(-x @ weights))
         slope = x.T @ (balance * (y - p)) - (weights - usual)
-        weights = weights + np.linalg.solve((x * (balance * p * (1 - p))[:, None]).T @ x + np.eye(3), slope)
+        step = np.linalg.solve((x * (balance * p * (1 - p))[:, None]).T @ x + np.eye(3), slope)
+        weights += step / max(1.0, np.abs(step).max())  # short steps can't overshoot for good
     model.weights = tuple(weights)
 
 
