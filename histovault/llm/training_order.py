@@ -127,7 +127,7 @@ def in_training_order(sequences: DataFrame, key: int, shard_records: int = SHARD
         return pd.Series(permuted(before[part] + row, size, key))
 
     placed = sequences.withColumn("slot", slot("at")).drop("at").withColumn("shard", F.floor(F.col("slot") / shard_records).cast("int"))
-    return placed.repartitionById(max(1, -(-size // shard_records)), "shard").sortWithinPartitions("slot")
+    return placed.repartitionById(max(1, -(-size // shard_records)), "shard").sortWithinPartitions("shard", "slot")
 
 
 def write_records(ordered: DataFrame, folder: str, length: int = SEQUENCE_TOKENS) -> None:
