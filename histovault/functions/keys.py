@@ -48,11 +48,6 @@ def key_text(*parts: Column | str, types: dict[str, DataType] | None = None) ->
     return F.concat_ws(SEPARATOR, *[F.coalesce(_escape(c), F.lit(NULL_MARK)) for c in cols])
 
 
-def surrogate_key(text: Column) -> Column:
-    """Surrogate key of a natural key given as canonical text; null stays null."""
-    return F.md5(text)
-
-
 def attribute_hash(*cols: Column | str, types: dict[str, DataType] | None = None) -> Column:
     """Change-detection hash of satellite attributes; nulls are marked, never skipped."""
     types = types or {}
@@ -62,7 +57,3 @@ def attribute_hash(*cols: Column | str, types: dict[str, DataType] | None = None
         c = F.col(p) if isinstance(p, str) else p
         parts.append(F.coalesce(_escape(_as_text(c, dtype)), F.lit(NULL_MARK)))
     return F.md5(F.concat_ws(SEPARATOR, *parts))
-
-
-def column_types(df) -> dict[str, DataType]:
-    return {f.name: f.dataType for f in df.schema.fields}

@@ -64,9 +64,6 @@ class Period:
     def closing_col(self) -> Column:
         return ts_lit(self.closing_time)
 
-    def previous(self) -> "Period":
-        return Period(self.year - 1)
-
     def __str__(self) -> str:
         return str(self.year)
 

@@ -33,9 +33,3 @@ def known_by(hub: DataFrame, t: datetime | Column, eff: str = "eff_dt") -> DataF
 def started_in(df: DataFrame, period: Period, eff: str = "eff_dt") -> DataFrame:
     """Versions whose validity began inside the period ``[D, E]``."""
     return df.where(F.col(eff).between(period.start_col(), period.end_col()))
-
-
-def join_as_of(left: DataFrame, versions: DataFrame, on: list[str], t: datetime | Column,
-               eff: str = "eff_dt", exp: str = "exp_dt", how: str = "inner") -> DataFrame:
-    """Point-in-time join: each left row meets the version valid at the constant instant ``t``."""
-    return left.join(as_of(versions, t, eff, exp), on=on, how=how)

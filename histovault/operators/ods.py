@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from histovault.functions.periods import one_second, Period, open_end, period_of
+from histovault.functions.periods import Period, open_end, period_of
 from histovault.operators.emit import emit
 from histovault.sources.store import STATE_COLUMN
 
@@ -86,8 +86,3 @@ def scd2_snapshot(open_rows: DataFrame, snapshot: DataFrame, key: str, hash_col:
         (insert_tomb, {**stored, eff: D, exp: OPEN, flag: F.lit(1), STATE_COLUMN: F.lit("open")}),
     ]
     return emit(j, schema, cases)
-
-
-def close_at(ts: Column) -> Column:
-    """End time of a row closed by something that starts at ``ts``."""
-    return ts - one_second()

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from histovault.functions.period_text import is_valid_period, period_year, period_year_month
-from histovault.functions.periods import OPEN_TEXT, period_of, ts_lit, year_start
+from histovault.functions.periods import OPEN_TEXT, period_of, ts_lit
 from histovault.functions.temporal import as_of, current
-from histovault.plans.store_model import FACT_STORES, STORE_KEYS, _issue_activity
+from histovault.plans.store_model import STORE_KEYS, _issue_activity
 from histovault.plans.tables import fact_store, load_history, store_rows
 from histovault.plans.vault_model import (DELTA_SATELLITES, DRIVING_LINKS, EVENT_HISTORIES, HUBS, MIRROR_LINK_NAME,
-                                          PERIOD_LINKS, SNAPSHOT_SATELLITES)
+                                          PERIOD_LINKS, SNAPSHOT_SATELLITES, VAULT_TABLES)
 from histovault.plans.yearly_load import LOAD_TABLES, LoadOptions, MEASURE_TABLES
 from histovault.sources.staging import StagingFeeds
 from histovault.sources.store import new_state_root
@@ -203,11 +203,7 @@ def staging_quality_report(spark: SparkSession, folder: str, quarantine_path: st
         rules: list[tuple[str, Column]] = [("null_key", null_key)]
         if has_period:
             rules.append(("bad_period", F.col("billing_period").isNotNull() & ~is_valid_period(F.col("billing_period"))))
-        if name == "mdm_user_snapshot":
-            dates = [ts_lit(p.start) for p in periods]
-            rules.append(("outside", ~F.col("snapshot_dt").isin(dates)))
-        else:
-            rules.append(("outside", period_of(event, periods).isNull()))
+        rules.append(("outside", period_of(event, periods).isNull()))
         if name == "stg_issue":
             rules.append(("end_before_start", F.col("end_time") < F.col("start_time")))
         aggs = [F.sum(F.coalesce(c, F.lit(False)).cast("int")).alias(r) for r, c in rules]
@@ -304,12 +300,10 @@ def audit_vault(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def vault_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the history invariants of every vault table after the latest load."""
-    from histovault.plans.vault_model import VAULT_TABLES
-
-    load = load_history(spark, folder, VAULT_TABLES, LoadOptions(extra_tables=["dds_sat_billing_per_close_missing"]),
-                        label="audit")
-    return audit_vault({t: load.final(t) for t in VAULT_TABLES})
+    """Check the history invariants of every vault table of the default load after its last period."""
+    tables = [t for t in LOAD_TABLES if t in VAULT_TABLES]
+    load = load_history(spark, folder, tables, label="audit")
+    return audit_vault({t: load.final(t) for t in tables})
 
 
 _MEASURE_COLUMN = {"billing": ("billing_by_user_year", "billing_sum_rub_th"),

@@ -1,10 +1,9 @@
 """Warehouse tables as DataFrames: each function loads what a table needs and returns it.
 
 Every function takes the Spark session and the folder holding the staging
-feeds.  Store tables are computed for all periods at once (their periods are
-independent); vault and mart tables run the yearly loads 2013-2019 in order
-for the table and everything it reads, with state written under the
-session's shared checkpoint folder.
+feeds, runs the yearly loads 2013-2019 for the table and everything it reads,
+and leaves one stored partition per period under the session's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from histovault.functions.periods import Period
 from histovault.operators.ods import retire_reappearing
@@ -65,10 +63,10 @@ def _table(name: str):
 
 def _fact(name: str):
     def build(spark: SparkSession, folder: str) -> DataFrame:
-        return fact_store(spark, folder, name)
+        return table_after_history(spark, folder, name).select(*FACT_COLUMNS[name])
 
     build.__name__ = name
-    build.__doc__ = f"The store table {name} for all periods."
+    build.__doc__ = f"The store table {name} after loading every period, one stored partition each."
     return build
 
 

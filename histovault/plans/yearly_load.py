@@ -10,8 +10,8 @@ restart continues with the first one missing.
 
 from __future__ import annotations
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -26,10 +26,10 @@ from histovault.operators.vault import (collapse_versions, hub_candidates, load_
                                         load_snapshot_satellite, merge_versions)
 from histovault.plans import mart
 from histovault.plans.schemas import MDM_DDL, TABLE_DDL
-from histovault.plans.store_model import FACT_COLUMNS, FACT_STORES, MDM_COLUMNS, snapshot_at
+from histovault.plans.store_model import FACT_STORES, MDM_COLUMNS, snapshot_at
 from histovault.plans.vault_model import (DELTA_SATELLITES, DRIVING_LINKS, EVENT_HISTORIES, HUBS,
                                           MIRROR_LINK_DDL, MIRROR_LINK_NAME, PERIOD_LINKS, SNAPSHOT_SATELLITES,
-                                          SOURCE_STORE, VAULT_SOURCE, VAULT_TABLES, event_hash,
+                                          SOURCE_STORE, VAULT_SOURCE, VAULT_TABLES,
                                           mdm_user_user_key, reg_per_text, schema_of, text_key)
 from histovault.sources.staging import StagingFeeds
 from histovault.sources.store import CLOSED, OPEN_SET, PERIOD_COLUMN, STATE_COLUMN, StateStore
@@ -385,68 +385,48 @@ class YearlyLoad:
     def backfill(self, targets: list[str] | None = None, record: bool = True) -> None:
         """Load every period oldest first, continuing after the first period not completed.
 
-        A vault table only needs its own previous period and the store of the
-        current one, so each table runs its periods as an independent chain and
-        the chains proceed concurrently.  The store is loaded first (fact
-        periods in parallel, the master-data history in order); the mart of a
-        period and its completion record wait until every chain has passed it.
+        Tables run concurrently, handed out by period: a table needs its own previous period and, in
+        the vault, the store of the current one.  A period is recorded once its mart is done.  After a
+        failure nothing of that period or a later one starts; earlier periods are still completed.
         """
         tables = targets or LOAD_TABLES + self.options.extra_tables
         order = closure(tables)
         done = set(self.store.completed_years()) if record else set()
         todo = [p for p in self.all_periods if p.year not in done]
-        if not todo:
-            return
-        workers = max(1, self.options.parallelism)
-        facts = [t for t in order if t in ODS_TABLES and t != "ods_mdm_user"]
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            futures = [pool.submit(self._load_store_table, t, p) for t in facts for p in todo]
-            if "ods_mdm_user" in order:
-                futures.append(pool.submit(lambda: [self.load_mdm_history(p) for p in todo]))
-            for f in futures:
-                f.result()
-
+        store = [t for t in order if t in ODS_TABLES]
         vault = [t for t in order if t in VAULT_TABLES]
-        progress = {t: 0 for t in vault}
-        failure: list[BaseException] = []
-        cond = threading.Condition()
+        failures: dict[int, BaseException] = {}
 
-        def chain(table: str) -> None:
+        def load(work: Callable[[str, Period], None], table: str, period: Period, needs: list[Future]) -> None:
+            for earlier in needs:  # handed out before, so they are running or done
+                earlier.result()
+            if failures and period.year >= min(failures):
+                raise RuntimeError(f"{table} of {period} was not started: a table failed before")
             try:
-                for p in todo:
-                    self.load_vault_table(table, p)
-                    with cond:
-                        progress[table] = p.year
-                        cond.notify_all()
-            except BaseException as exc:
-                with cond:
-                    failure.append(exc)
-                    cond.notify_all()
-
-        limiter = threading.Semaphore(max(workers, 2))
-
-        def limited(table: str) -> None:
-            with limiter:
-                chain(table)
-
-        threads = [threading.Thread(target=limited, args=(t,), daemon=True) for t in vault]
-        for th in threads:
-            th.start()
-        try:
+                work(table, period)
+            except BaseException as error:
+                failures.setdefault(period.year, error)
+                raise
+
+        with ThreadPoolExecutor(max_workers=max(1, self.options.parallelism)) as pool:
+            started: dict[tuple[str, int], Future] = {}
+            for p in todo:
+                for table in store + vault:
+                    needs = [started[key] for key in [(table, p.year - 1)] if key in started]
+                    if table in vault:
+                        needs += [started[t, p.year] for t in store]
+                    work = self.load_vault_table if table in vault else self._load_store_table
+                    started[table, p.year] = pool.submit(load, work, table, p, needs)
             for p in todo:
-                with cond:
-                    cond.wait_for(lambda: failure or all(v >= p.year for v in progress.values()))
-                    if failure:
-                        raise failure[0]
-                self.run_period(p, tables, stages=("mart",))
+                try:
+                    for table in store + vault:
+                        started[table, p.year].result()
+                    self.run_period(p, tables, stages=("mart",))
+                except BaseException as error:
+                    failures.setdefault(p.year, error)
+                    raise failures[min(failures)] from None
                 if record:
-                    counts = self.row_counts(tables, p)
-                    self.store.mark_completed(p.year, counts, p.start)
-        finally:
-            for th in threads:
-                th.join()
-        if failure:
-            raise failure[0]
+                    self.store.mark_completed(p.year, self.row_counts(tables, p), p.start)
 
     def reload_vault(self, period: Period) -> DataFrame:
         """Recompute the vault tables of one period from the store rows of that period.
@@ -483,8 +463,4 @@ class YearlyLoad:
         return self.state(table, last)
 
 
-def fact_columns(name: str) -> list[str]:
-    return FACT_COLUMNS[name]
-
-
 __all__ = ["YearlyLoad", "LoadOptions", "LOAD_TABLES", "closure", "OPEN_TEXT", "CLOSED", "OPEN_SET", "ts_lit"]

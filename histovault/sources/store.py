@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,23 +33,15 @@ COMPLETED = "completed_periods"
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder for warehouse state, which all executors must reach.
 
-    A local session without the setting gets a private temporary folder;
-    a cluster session without it is an error, since executors need a shared
-    file system for state.
+    That is ``spark.checkpoint.dir`` or, where it is unset, a folder in the session's warehouse.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        import tempfile
-
-        folder = tempfile.mkdtemp(prefix="histovault-")
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse loads")
+    if not configured:
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured
 
 
 def new_state_root(spark: SparkSession, label: str = "state") -> str:
@@ -174,7 +165,3 @@ class StateStore:
 
     def completion_log(self) -> DataFrame:
         return self.partitions(COMPLETED).drop(PERIOD_COLUMN)
-
-
-def is_local_path(path: str) -> bool:
-    return urlparse(path).scheme in ("", "file")
