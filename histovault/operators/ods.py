@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from histovault.functions.periods import Period, open_end, period_of
 from histovault.operators.emit import emit
-from histovault.sources.store import STATE_COLUMN
+from histovault.sources.store import CLOSED, OPENED, STATE_COLUMN
 
 
 def assign_period(df: DataFrame, event_time: Column, periods: list[Period], column: str = "tech_dt") -> DataFrame:
@@ -54,8 +54,8 @@ def scd2_snapshot(open_rows: DataFrame, snapshot: DataFrame, key: str, hash_col:
     New keys open a live version; a changed or returning key closes its open
     row at ``D`` - 1 s and opens a new live version; a vanished key closes its
     live version and opens one tombstone copy of it; unchanged keys and keys
-    still absent stay as they are.  Returns rows with a ``state`` column:
-    ``closed`` for rows closed now, ``open`` for the open set after ``D``.
+    still absent stay as they are.  Returns only changed rows, with a ``state``
+    column: ``closed`` for rows closed now, ``opened`` for those opened at ``D``.
     """
     attrs = [c for c in snapshot.columns if c != key]
     out_cols = [key, *attrs, eff, exp, flag]
@@ -70,7 +70,6 @@ def scd2_snapshot(open_rows: DataFrame, snapshot: DataFrame, key: str, hash_col:
     same = F.col("o_" + hash_col).eqNullSafe(F.col("s_" + hash_col))
 
     close_o = (live & has_s & ~same) | (live & ~has_s) | (tomb & has_s)
-    keep_o = (live & has_s & same) | (tomb & ~has_s)
     insert_live = has_s & (~has_o | (live & ~same) | tomb)
     insert_tomb = live & ~has_s
 
@@ -79,10 +78,9 @@ def scd2_snapshot(open_rows: DataFrame, snapshot: DataFrame, key: str, hash_col:
     stored = {c: F.col("o_" + c) for c in out_cols}
     D, closing, OPEN = period.start_col(), period.closing_col(), open_end()
     cases = [
-        (close_o, {**stored, exp: closing, STATE_COLUMN: F.lit("closed")}),
-        (keep_o, {**stored, STATE_COLUMN: F.lit("open")}),
+        (close_o, {**stored, exp: closing, STATE_COLUMN: F.lit(CLOSED)}),
         (insert_live, {**{c: F.col("s_" + c) for c in [key, *attrs]}, eff: D, exp: OPEN,
-                       flag: F.lit(0).cast(IntegerType()), STATE_COLUMN: F.lit("open")}),
-        (insert_tomb, {**stored, eff: D, exp: OPEN, flag: F.lit(1), STATE_COLUMN: F.lit("open")}),
+                       flag: F.lit(0).cast(IntegerType()), STATE_COLUMN: F.lit(OPENED)}),
+        (insert_tomb, {**stored, eff: D, exp: OPEN, flag: F.lit(1), STATE_COLUMN: F.lit(OPENED)}),
     ]
     return emit(j, schema, cases)

@@ -1,10 +1,11 @@
 """Data Vault loaders: hubs, links and satellites.
 
 Every loader is a pure function of the stored open rows and one period's
-batch.  History loaders return rows tagged with ``state``: ``closed`` for
-rows that end in this period (never touched again) and ``open`` for the open
-set after it.  Closing a row sets its end to one second before the start of
-what replaces it; open rows end at OPEN.  Only open rows are ever closed.
+batch.  History loaders return only what the period changes, tagged with
+``state``: ``closed`` for rows that end in it (never touched again) and
+``opened`` for rows that it adds and leaves open.  Closing a row sets its end
+to one second before the start of what replaces it; open rows end at OPEN.
+Only open rows are ever closed.
 """
 
 from __future__ import annotations
@@ -15,16 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from histovault.functions.periods import one_second, Period, open_end, to_second
 from histovault.operators.emit import emit
-from histovault.sources.store import STATE_COLUMN
-
-
-
-def _closed_tag() -> Column:
-    return F.lit("closed")
-
-
-def _open_tag() -> Column:
-    return F.lit("open")
+from histovault.sources.store import CLOSED, OPENED, STATE_COLUMN
 
 
 def _with_state(schema: StructType) -> StructType:
@@ -32,7 +24,7 @@ def _with_state(schema: StructType) -> StructType:
 
 
 def _tag_by_end(exp: Column) -> Column:
-    return F.when(exp == open_end(), _open_tag()).otherwise(_closed_tag())
+    return F.when(exp == open_end(), F.lit(OPENED)).otherwise(F.lit(CLOSED))
 
 
 # --------------------------------------------------------------------------------------
@@ -91,18 +83,16 @@ def load_driving_link(open_rows: DataFrame, batch: DataFrame, driving: list[str]
     cond_join = on[0]
     for c in on[1:]:
         cond_join = cond_join & c
-    j = o.join(bb, cond_join, "full_outer")
+    j = bb.join(o, cond_join, "left")
     has_o = F.col("o_" + driving[0]).isNotNull()
-    has_b = F.col("b_" + driving[0]).isNotNull()
     same = F.lit(True)
     for p in partner:
         same = same & F.col("o_" + p).eqNullSafe(F.col("b_" + p))
     stored = {c: F.col("o_" + c) for c in schema.fieldNames()}
     fresh = {**{c: F.col("b_" + c) for c in b.columns}, "eff_dt": period.start_col(), "exp_dt": open_end()}
     cases = [
-        (has_o & has_b & ~same, {**stored, "exp_dt": period.closing_col(), STATE_COLUMN: _closed_tag()}),
-        (has_o & (~has_b | same), {**stored, STATE_COLUMN: _open_tag()}),
-        (has_b & (~has_o | ~same), {**fresh, STATE_COLUMN: _open_tag()}),
+        (has_o & ~same, {**stored, "exp_dt": period.closing_col(), STATE_COLUMN: F.lit(CLOSED)}),
+        (~has_o | ~same, {**fresh, STATE_COLUMN: F.lit(OPENED)}),
     ]
     return emit(j, _with_state(schema), cases)
 
@@ -139,17 +129,14 @@ def load_mirror_link(open_rows: DataFrame, closed_sources: DataFrame, sources_at
     cond = F.col("eff_dt") == F.col("c_eff")
     for k in key:
         cond = cond & (F.col(k) == F.col("c_" + k))
-    updated = o.join(c, cond, "left")
-    kept = updated.select(
-        *[(F.coalesce(F.col("c_exp"), F.col("exp_dt")) if f == "exp_dt" else F.col(f)).alias(f)
-          for f in schema.fieldNames()],
-        F.when(F.col("c_exp").isNotNull(), _closed_tag()).otherwise(_open_tag()).alias(STATE_COLUMN))
+    closed = o.join(c, cond).select(*[F.col("c_exp").alias(f) if f == "exp_dt" else F.col(f) for f in schema.fieldNames()],
+                                    F.lit(CLOSED).alias(STATE_COLUMN))
     src = sources_at_d.withColumn("eff_dt", F.col(source_eff)).withColumn("exp_dt", open_end())
     new = src.join(o.select(*key, "eff_dt"), [*key, "eff_dt"], "left_anti")
     values = {**{f: F.col(f) for f in new.columns}, **derived}
     inserted = new.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in schema.fields],
-                          _open_tag().alias(STATE_COLUMN))
-    return kept.unionByName(inserted)
+                          F.lit(OPENED).alias(STATE_COLUMN))
+    return closed.unionByName(inserted)
 
 
 # --------------------------------------------------------------------------------------
@@ -179,10 +166,9 @@ def load_snapshot_satellite(open_rows: DataFrame, sources: DataFrame, key: str,
     fresh = {**{c: F.col("s_" + c) for c in attrs}, "eff_dt": F.col("s_" + source_eff), "exp_dt": open_end()}
     cases = [
         (has_o & has_s & ~same, {**stored, "exp_dt": F.col("s_" + source_eff) - one_second(),
-                                 STATE_COLUMN: _closed_tag()}),
-        (has_o & ~has_s, {**stored, "exp_dt": period.closing_col(), STATE_COLUMN: _closed_tag()}),
-        (has_o & has_s & same, {**stored, STATE_COLUMN: _open_tag()}),
-        (has_s & (~has_o | ~same), {**fresh, STATE_COLUMN: _open_tag()}),
+                                 STATE_COLUMN: F.lit(CLOSED)}),
+        (has_o & ~has_s, {**stored, "exp_dt": period.closing_col(), STATE_COLUMN: F.lit(CLOSED)}),
+        (has_s & (~has_o | ~same), {**fresh, STATE_COLUMN: F.lit(OPENED)}),
     ]
     return emit(j, _with_state(schema), cases)
 
@@ -202,7 +188,7 @@ def load_delta_satellite(open_rows: DataFrame, batch: DataFrame, key: str, hash_
     b = (batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*packed)).alias("v"))
          .select(F.col(key).alias("b_" + key), *[F.col("v." + c).alias("b_" + c) for c in packed]))
     o = open_rows.select(*[F.col(c).alias("o_" + c) for c in schema.fieldNames()])
-    j = o.join(b, o["o_" + key] == b["b_" + key], "full_outer")
+    j = b.join(o, o["o_" + key] == b["b_" + key], "full_outer" if close_missing else "left")
     has_o = F.col("o_" + key).isNotNull()
     has_b = F.col("b_" + key).isNotNull()
     same = F.col("o_" + hash_col).eqNullSafe(F.col("b_" + hash_col))
@@ -212,17 +198,12 @@ def load_delta_satellite(open_rows: DataFrame, batch: DataFrame, key: str, hash_
     stored = {c: F.col("o_" + c) for c in schema.fieldNames()}
     fresh = {**{c: F.col("b_" + c) for c in attrs}, "eff_dt": period.start_col(), "exp_dt": open_end()}
     cases = [
-        (close, {**stored, "exp_dt": period.closing_col(), STATE_COLUMN: _closed_tag()}),
-        (has_o & ~close, {**stored, STATE_COLUMN: _open_tag()}),
-        (has_b & (~has_o | close), {**fresh, STATE_COLUMN: _open_tag()}),
+        (close, {**stored, "exp_dt": period.closing_col(), STATE_COLUMN: F.lit(CLOSED)}),
+        (has_b & (~has_o | close), {**fresh, STATE_COLUMN: F.lit(OPENED)}),
     ]
     return emit(j, _with_state(schema), cases)
 
 
-def _day(ts: Column) -> Column:
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.lit(0), F.lit(0), F.lit(0))
-
-
 def collapse_versions(rows: DataFrame, keys: list[str], time: str, hash_col: str, carry: list[str],
                       one_row_per_key: bool = False) -> DataFrame:
     """Gaps and islands: consecutive rows of a key with equal hash form one version (run).
@@ -233,39 +214,29 @@ def collapse_versions(rows: DataFrame, keys: list[str], time: str, hash_col: str
     gives three runs.  Rows of one key are ordered by event time, then by hash
     and the carried columns, so the result does not depend on input order.
 
-    Change detection is two-level so that a key holding a large share of the
-    rows is not sorted in one task: rows are windowed per key and day, and the
-    first row of each day is compared with the last row of the key's previous
-    day, taken from a small per-(key, day) summary.  Only run starts are then
-    windowed per key.  ``one_row_per_key`` skips detection when the batch has a
-    single row per key (each row is its own run).
+    Rows are compared in two steps, so that a key holding a large share of the
+    rows is not sorted in one task: first within each day of a key, which keeps
+    the rows that start a run of their day, then those few rows across days.
+    ``one_row_per_key`` skips this when the batch has a single row per key
+    (each row is its own run).
 
     Returns ``keys``, ``hash_col``, ``carry`` (values of the run's first row),
     ``eff_dt`` and ``exp_dt``.
     """
-    order_cols = [time, hash_col, *[c for c in carry if c not in (time, hash_col)]]
-    if one_row_per_key:
-        starts = rows.select(*keys, hash_col, *carry, F.col(time).alias("_t"))
-    else:
-        r = rows.withColumn("_day", _day(F.col(time)))
-        w_day = Window.partitionBy(*keys, "_day").orderBy(*order_cols)
-        r = r.withColumn("_prev", F.lag(hash_col).over(w_day)).withColumn("_rn", F.row_number().over(w_day))
-        last_of_day = (r.groupBy(*keys, "_day")
-                       .agg(F.max_by(hash_col, F.struct(*order_cols)).alias("_last")))
-        w_days = Window.partitionBy(*keys).orderBy("_day")
-        boundary = last_of_day.select(*keys, "_day", F.lag("_last").over(w_days).alias("_prev_day_last"))
-        r = r.join(boundary, [*keys, "_day"], "left")
-        prev = F.when(F.col("_rn") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev"))
-        starts = (r.where(prev.isNull() | (prev != F.col(hash_col)))
-                  .select(*keys, hash_col, *carry, F.col(time).alias("_t")))
-    w_key = Window.partitionBy(*keys).orderBy("_t", hash_col, *[c for c in carry if c != time])
-    eff = to_second(F.col("_t"))
-    runs = (starts.withColumn("eff_dt", eff)
-            .withColumn("_next", F.lead("eff_dt").over(w_key))
+    starts = rows.select(*keys, hash_col, *carry, F.col(time).alias("_t"))
+    order = ["_t", hash_col, *carry]
+    by_key = Window.partitionBy(*keys).orderBy(*order)
+    if not one_row_per_key:
+        by_day = Window.partitionBy(*keys, F.to_date("_t")).orderBy(*order)
+        for window in (by_day, by_key):
+            before = F.col("_before")
+            starts = (starts.withColumn("_before", F.lag(hash_col).over(window))
+                      .where(before.isNull() | (before != F.col(hash_col))).drop("_before"))
+    return (starts.withColumn("eff_dt", to_second(F.col("_t")))
+            .withColumn("_next", F.lead("eff_dt").over(by_key))
             .withColumn("exp_dt", F.coalesce(F.col("_next") - one_second(), open_end()))
             .where(F.col("eff_dt") < F.col("exp_dt"))
             .drop("_t", "_next"))
-    return runs
 
 
 def merge_versions(open_rows: DataFrame, runs: DataFrame, keys: list[str], hash_col: str,
@@ -283,21 +254,16 @@ def merge_versions(open_rows: DataFrame, runs: DataFrame, keys: list[str], hash_
     cond = o["o_" + keys[0]] == r["r_" + keys[0]]
     for k in keys[1:]:
         cond = cond & (o["o_" + k] == r["r_" + k])
-    j = o.join(r, cond, "full_outer")
-    part = [F.coalesce(F.col("o_" + k), F.col("r_" + k)) for k in keys]
-    w = Window.partitionBy(*part)
     has_o = F.col("o_eff_dt").isNotNull()
-    has_r = F.col("r_eff_dt").isNotNull()
-    differs = has_o & has_r & (F.col("r_eff_dt") > F.col("o_eff_dt")) & (F.col("r_" + hash_col) != F.col("o_" + hash_col))
-    j = j.withColumn("_first_diff", F.min(F.when(differs, F.col("r_eff_dt"))).over(w))
-    j = j.withColumn("_first", F.row_number().over(w.orderBy(F.col("r_eff_dt").asc_nulls_first())) == 1)
+    start = F.col("r_eff_dt")
+    differs = (start > F.col("o_eff_dt")) & (F.col("r_" + hash_col) != F.col("o_" + hash_col))
+    j = r.join(o, cond, "left").withColumn(
+        "_first_diff", F.min(F.when(differs, start)).over(Window.partitionBy(*["r_" + k for k in keys])))
     fd = F.col("_first_diff")
     stored = {c: F.col("o_" + c) for c in fields}
     fresh = {c: F.col("r_" + c) for c in fields}
     cases = [
-        (has_o & F.col("_first") & fd.isNotNull(), {**stored, "exp_dt": fd - one_second(), STATE_COLUMN: _closed_tag()}),
-        (has_o & F.col("_first") & fd.isNull(), {**stored, STATE_COLUMN: _open_tag()}),
-        (has_r & (~has_o | (fd.isNotNull() & (F.col("r_eff_dt") >= fd))),
-         {**fresh, STATE_COLUMN: _tag_by_end(F.col("r_exp_dt"))}),
+        (start == fd, {**stored, "exp_dt": fd - one_second(), STATE_COLUMN: F.lit(CLOSED)}),
+        (~has_o | (start >= fd), {**fresh, STATE_COLUMN: _tag_by_end(F.col("r_exp_dt"))}),
     ]
     return emit(j, _with_state(schema), cases)

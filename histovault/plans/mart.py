@@ -1,8 +1,8 @@
 """The yearly mart: four user-level measures, their alignment and the fact roll-up.
 
-Each measure walks the vault with temporal filters at the period end ``E``:
-links and the billing-period satellite as of ``E``, hubs known by ``E``, and
-amount versions that started in the period.  Measures are aggregated per
+Each measure takes the satellite versions that started in the period, and
+links and the billing-period satellite as of its end ``E`` where a key doesn't
+hold what they tell.  Measures are aggregated per
 user before any further join, which keeps the later joins small and avoids
 fan-out.
 """
@@ -14,8 +14,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from histovault.functions.period_text import period_year
 from histovault.functions.periods import Period, ts_lit
-from histovault.functions.temporal import as_of, known_by, started_in
+from histovault.functions.temporal import as_of, started_in
 
 MONEY = "decimal(38,5)"
 COUNT = "decimal(38,0)"
@@ -37,32 +38,27 @@ def _tech(period: Period) -> Column:
     return period.start_col().alias("tech_dt")
 
 
-def billing_by_user_year(sat_prop: DataFrame, link_users: DataFrame, link_per: DataFrame, sat_per: DataFrame,
-                         hub: DataFrame, period: Period) -> DataFrame:
-    """Billed amount in thousands per user and billing year for the bills of one load period."""
-    E = period.end
-    amounts = started_in(sat_prop, period).select("billing_key", "billing_sum_rub")
-    users = as_of(link_users, E).select("billing_key", "user_id")
-    per = as_of(link_per, E).select("billing_key", "billing_per_key")
-    years = as_of(sat_per, E).select("billing_per_key", "billing_year").where(F.col("billing_year").isNotNull())
-    known = known_by(hub, E).select("billing_key")
-    j = (amounts.join(known, "billing_key", "left_semi").join(users, "billing_key")
-         .join(per, "billing_key").join(years, "billing_per_key"))
-    return (j.groupBy("user_id", "billing_year").agg(thousands(F.sum("billing_sum_rub")).alias("billing_sum_rub_th"))
+def billing_by_user_year(sat_prop: DataFrame, period: Period) -> DataFrame:
+    """Billed amount in thousands per user and billing year for the bills of one load period.
+
+    User and billing period are part of a bill's key, so its satellite is all this reads.
+    """
+    bills = (started_in(sat_prop, period).withColumn("billing_year", period_year(F.col("billing_period")))
+             .where(F.col("billing_year").isNotNull()))
+    return (bills.groupBy("user_id", "billing_year")
+            .agg(thousands(F.sum("billing_sum_rub")).alias("billing_sum_rub_th"))
             .select(_tech(period), "user_id", "billing_year", "billing_sum_rub_th"))
 
 
 def payment_by_user_year(sat_prop: DataFrame, link_users: DataFrame, link_per: DataFrame, sat_per: DataFrame,
-                         hub: DataFrame, period: Period) -> DataFrame:
+                         period: Period) -> DataFrame:
     """Paid amount in thousands per user and billing year, only for billing periods that were billed."""
     E = period.end
     amounts = started_in(sat_prop, period).select("payment_key", "payment_sum_rub")
     users = as_of(link_users, E).select("payment_key", "user_id")
     per = as_of(link_per, E).select("payment_key", "billing_per_key")
     years = as_of(sat_per, E).select("billing_per_key", "billing_year").where(F.col("billing_year").isNotNull())
-    known = known_by(hub, E).select("payment_key")
-    j = (amounts.join(known, "payment_key", "left_semi").join(users, "payment_key")
-         .join(per, "payment_key").join(years, "billing_per_key"))
+    j = amounts.join(users, "payment_key").join(per, "payment_key").join(years, "billing_per_key")
     return (j.groupBy("user_id", "billing_year").agg(thousands(F.sum("payment_sum_rub")).alias("payment_sum_rub_th"))
             .select(_tech(period), "user_id", "billing_year", "payment_sum_rub_th"))
 
@@ -78,14 +74,11 @@ def issue_count_by_user_year(link_users: DataFrame, sat_prop: DataFrame, period:
             .select(_tech(period), "user_id", F.lit(period.year).alias("year"), "issue_cnt"))
 
 
-def traffic_gb_by_user_year(sat_prop: DataFrame, link_users: DataFrame, period: Period) -> DataFrame:
+def traffic_gb_by_user_year(sat_prop: DataFrame, period: Period) -> DataFrame:
     """Traffic in GiB per user for the usage records of one load year."""
-    E = period.end
-    volumes = started_in(sat_prop, period).select(
-        "traffic_key", (F.col("traffic_in_b") + F.col("traffic_out_b")).alias("bytes"))
-    users = as_of(link_users, E).select("traffic_key", "user_id")
-    j = volumes.join(users, "traffic_key")
-    return (j.groupBy("user_id").agg(gigabytes(F.sum("bytes")).alias("traffic_amount_gb"))
+    volumes = started_in(sat_prop, period)
+    return (volumes.groupBy("user_id")
+            .agg(gigabytes(F.sum(F.col("traffic_in_b") + F.col("traffic_out_b"))).alias("traffic_amount_gb"))
             .select(_tech(period), "user_id", F.lit(period.year).alias("year"), "traffic_amount_gb"))
 
 

@@ -58,6 +58,11 @@ class Hub:
     parts: list[str]
     extras: list[str] = field(default_factory=list)
 
+    @property
+    def recurs(self) -> bool:
+        """Whether a key can come again in a later period; one that holds its event's time can't."""
+        return "timestamp_src" not in self.parts
+
     @property
     def columns(self) -> list[str]:
         return [self.key, self.nkey, *self.extras, "load_dttm", "src_name", "eff_dt"]
@@ -73,6 +78,10 @@ class DrivingLink:
     columns: list[str]
     ddl: str
 
+    @property
+    def recurs(self) -> bool:
+        return "timestamp_src" not in self.driving
+
 
 @dataclass(frozen=True)
 class PeriodLink:
@@ -98,6 +107,10 @@ class EventHistory:
     one_row_per_key: bool = False
     hashed: bool = True
 
+    @property
+    def recurs(self) -> bool:
+        return "timestamp_src" not in self.keys
+
 
 @dataclass(frozen=True)
 class DeltaSatellite:
@@ -308,3 +321,14 @@ VAULT_SOURCE: dict[str, str] = {
 
 SOURCE_STORE = {"payment": "ods_payment", "billing": "ods_billing", "traffic": "ods_traffic",
                 "issue": "ods_issue", "mdm": "ods_mdm_user"}
+
+# What tells the versions of a history table apart: the key, then the start.  Rows of tables without
+# such columns never close: their partner is part of the key, or the key can't come again.
+VERSIONS: dict[str, list[str]] = {
+    "ods_mdm_user": ["user_id", "eff_dttm"],
+    MIRROR_LINK_NAME: ["user_id", "eff_dt"],
+    **{s.name: [s.key, "eff_dt"] for s in [*SNAPSHOT_SATELLITES, *DELTA_SATELLITES]},
+    **{s.name: [*s.keys, "eff_dt"] if s.recurs else [] for s in EVENT_HISTORIES},
+    **{link.name: [] if set(link.partner) <= set(link.driving) else [*link.driving, "eff_dt"]
+       for link in DRIVING_LINKS},
+}

@@ -19,20 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histovault.functions.keys import attribute_hash
-from histovault.functions.periods import OPEN_TEXT, Period, open_end, ts_lit, year_range
+from histovault.functions.periods import Period, year_range
+from histovault.functions.temporal import known_by
 from histovault.operators.ods import retire_reappearing, scd2_snapshot
 from histovault.operators.vault import (collapse_versions, hub_candidates, load_delta_satellite,
                                         load_driving_link, load_hub, load_mirror_link, load_period_link,
                                         load_snapshot_satellite, merge_versions)
 from histovault.plans import mart
-from histovault.plans.schemas import MDM_DDL, TABLE_DDL
+from histovault.plans.schemas import TABLE_DDL
 from histovault.plans.store_model import FACT_STORES, MDM_COLUMNS, snapshot_at
 from histovault.plans.vault_model import (DELTA_SATELLITES, DRIVING_LINKS, EVENT_HISTORIES, HUBS,
                                           MIRROR_LINK_DDL, MIRROR_LINK_NAME, PERIOD_LINKS, SNAPSHOT_SATELLITES,
-                                          SOURCE_STORE, VAULT_SOURCE, VAULT_TABLES,
+                                          SOURCE_STORE, VAULT_SOURCE, VAULT_TABLES, VERSIONS,
                                           mdm_user_user_key, reg_per_text, schema_of, text_key)
 from histovault.sources.staging import StagingFeeds
-from histovault.sources.store import CLOSED, OPEN_SET, PERIOD_COLUMN, STATE_COLUMN, StateStore
+from histovault.sources.store import PERIOD_COLUMN, STATE_COLUMN, StateStore
 
 FIRST_YEAR = 2013
 LAST_YEAR = 2019
@@ -47,17 +48,14 @@ OPTIONAL_TABLES = ["dds_sat_billing_per_close_missing"]
 # The tables a full yearly load writes by default, in load order.
 LOAD_TABLES = ODS_TABLES + [t for t in VAULT_TABLES if t not in OPTIONAL_TABLES] + MART_TABLES
 
-HISTORY_TABLES = ({"ods_mdm_user"} | {s.name for s in SNAPSHOT_SATELLITES} | {s.name for s in EVENT_HISTORIES}
-                  | {s.name for s in DELTA_SATELLITES} | {link.name for link in DRIVING_LINKS} | {MIRROR_LINK_NAME})
 VERSIONED_TABLES = set(DIMENSIONS)   # fully replaced each period: the latest version is the table
 
 _MEASURE_DEPS = {
-    "billing_by_user_year": ["dds_sat_billing_prop", "dds_link_billing_users", "dds_link_billing_per_billing",
-                             "dds_sat_billing_per", "dds_hub_billing"],
+    "billing_by_user_year": ["dds_sat_billing_prop"],
     "payment_by_user_year": ["dds_sat_payment_prop", "dds_link_payment_users", "dds_link_billing_per_payment",
-                             "dds_sat_billing_per", "dds_hub_payment"],
+                             "dds_sat_billing_per"],
     "issue_count_by_user_year": ["dds_link_issue_users", "dds_sat_issue_prop"],
-    "traffic_gb_by_user_year": ["dds_sat_traffic_prop", "dds_link_traffic_users"],
+    "traffic_gb_by_user_year": ["dds_sat_traffic_prop"],
     "billing_year_calendar": ["dds_sat_billing_per"],
     "user_year_measures": [*MEASURE_TABLES, "billing_year_calendar", "dds_hub_users"],
     "dm_tfct_agg_year": ["user_year_measures", "dds_link_mdm_user_user", "dds_sat_user_mdm"],
@@ -110,11 +108,10 @@ class YearlyLoad:
                  options: LoadOptions | None = None):
         self.spark = spark
         self.feeds = StagingFeeds(spark, staging_folder)
-        self.store = StateStore(spark, state_root, TABLE_DDL)
+        self.store = StateStore(spark, state_root, TABLE_DDL, VERSIONS)
         self.options = options or LoadOptions()
         self.run_time = self.options.run_time or datetime.now().replace(microsecond=0)
         self.all_periods = self.options.periods
-        self._mdm_reload = False
 
     # ---------------------------------------------------------------------------------
     # helpers
@@ -122,30 +119,16 @@ class YearlyLoad:
     def _empty(self, ddl: str) -> DataFrame:
         return self.spark.createDataFrame([], schema_of(ddl))
 
-    def _previous_version(self, table: str, period: Period) -> int | None:
-        years = [y for y in self.store.years_written(table) if y < period.year]
-        return max(years) if years else None
-
-    def _open_before(self, table: str, period: Period, ddl: str) -> DataFrame:
-        prev = self._previous_version(table, period)
-        if prev is None:
-            return self._empty(ddl)
-        return self.store.open_rows(table, prev)
+    def _open_before(self, table: str, period: Period) -> DataFrame:
+        return self.store.open_rows(table, period.year - 1)
 
     def _fact_batch(self, store_table: str, period: Period) -> DataFrame:
         """Live store rows of the period as loaded (duplicates excluded)."""
         return self.store.partition(store_table, period.year).where(F.col("del_ind") == 0).drop(PERIOD_COLUMN)
 
     def mdm_versions_at(self, period: Period) -> DataFrame:
-        """Live master-data versions valid at ``D``, treated as open."""
-        latest = max(y for y in self.store.years_written("ods_mdm_user"))
-        hist = self.store.open_rows("ods_mdm_user", latest)
-        if latest > period.year:
-            later_closed = self.store.closed_rows("ods_mdm_user", latest, first=period.year + 1)
-            hist = hist.unionByName(later_closed)
-        D = period.start_col()
-        return (hist.where((F.col("del_ind") == 0) & (F.col("eff_dttm") <= D) & (F.col("exp_dttm") >= D))
-                .withColumn("exp_dttm", open_end()))
+        """Live master-data versions valid at ``D``: those open after the period, whatever closed them later."""
+        return self.store.open_rows("ods_mdm_user", period.year).where("del_ind = 0")
 
     def view(self, source: str, period: Period) -> DataFrame:
         if source == "mdm":
@@ -161,7 +144,7 @@ class YearlyLoad:
         self.store.write_partition(rows, name, period.year)
 
     def load_mdm_history(self, period: Period) -> None:
-        open_rows = self._open_before("ods_mdm_user", period, MDM_DDL)
+        open_rows = self._open_before("ods_mdm_user", period)
         snap = snapshot_at(self.feeds.snapshot, period)
         out = scd2_snapshot(open_rows, snap, "user_id", "hashsum", period)
         self.store.write_history(out.select(*MDM_COLUMNS, STATE_COLUMN), "ods_mdm_user", period.year)
@@ -195,16 +178,15 @@ class YearlyLoad:
     def _load_hub(self, h, period: Period) -> None:
         src = self.view(h.source, period)
         cands = hub_candidates(src, h.nkey_expr(), h.parts, h.extras)
-        prev = self._previous_version(h.name, period)
-        if prev is None:
-            known = self.spark.createDataFrame([], f"{h.nkey} string")
+        if h.recurs:
+            known = self.store.partitions(h.name, last=period.year - 1).select(h.nkey)
         else:
-            known = self.store.partitions(h.name, last=prev).select(h.nkey)
+            known = self._empty(f"{h.nkey} string")
         new = load_hub(known, cands, h.key, h.nkey, period, h.extras)
         self.store.write_partition(new.select(*h.columns), h.name, period.year)
 
     def _load_driving_link(self, link, period: Period) -> None:
-        open_rows = self._open_before(link.name, period, link.ddl)
+        open_rows = self._open_before(link.name, period) if link.recurs else self._empty(link.ddl)
         batch = self.view(link.source, period)
         derived = {k: f() for k, f in link.keys.items()}
         out = load_driving_link(open_rows, batch, link.driving, link.partner, period, derived,
@@ -231,11 +213,12 @@ class YearlyLoad:
         if s.hashed:
             rows = rows.withColumn("hashsum", attribute_hash(*s.attrs.keys(), types={
                 f.name: f.dataType for f in rows.schema.fields}))
+        rows = rows.where(F.col(hash_col).isNotNull())
         carry = [c for c in rows.columns if c not in (*s.keys, "_time", hash_col)]
         runs = collapse_versions(rows, s.keys, "_time", hash_col, carry, one_row_per_key=s.one_row_per_key)
         runs = runs.select(*runs.columns, *[f().alias(k) for k, f in s.key_columns.items()])
         runs = runs.select(*schema.fieldNames())
-        open_rows = self._open_before(s.name, period, s.ddl)
+        open_rows = self._open_before(s.name, period) if s.recurs else self._empty(s.ddl)
         out = merge_versions(open_rows, runs, s.keys, hash_col, schema)
         self.store.write_history(out, s.name, period.year)
 
@@ -246,7 +229,7 @@ class YearlyLoad:
         b = b.withColumn("hashsum", attribute_hash(*s.attrs.keys(), types={f.name: f.dataType
                                                                             for f in b.schema.fields}))
         b = b.select("*", *[f().alias(k) for k, f in s.key_columns.items()])
-        open_rows = self._open_before(s.name, period, s.ddl)
+        open_rows = self._open_before(s.name, period)
         out = load_delta_satellite(open_rows, b, s.key, "hashsum", period, schema, s.close_missing)
         self.store.write_history(out, s.name, period.year)
 
@@ -258,7 +241,7 @@ class YearlyLoad:
         b = b.withColumn("hashsum", attribute_hash(*s.attrs.keys(), types={f.name: f.dataType
                                                                             for f in b.schema.fields}))
         b = b.select("*", *[f().alias(k) for k, f in s.key_columns.items()])
-        open_rows = self._open_before(s.name, period, s.ddl)
+        open_rows = self._open_before(s.name, period)
         out = load_snapshot_satellite(open_rows, b, s.key, "hashsum", period, schema)
         self.store.write_history(out, s.name, period.year)
 
@@ -272,7 +255,7 @@ class YearlyLoad:
 
     def _load_mirror_link(self, period: Period) -> None:
         schema = schema_of(MIRROR_LINK_DDL)
-        open_rows = self._open_before(MIRROR_LINK_NAME, period, MIRROR_LINK_DDL)
+        open_rows = self._open_before(MIRROR_LINK_NAME, period)
         closed = (self.store.closed_rows("ods_mdm_user", period.year, first=period.year)
                   .where(F.col("del_ind") == 0))
         at_d = self._mirror_values(self.mdm_versions_at(period))
@@ -284,7 +267,7 @@ class YearlyLoad:
     # ---------------------------------------------------------------------------------
     def state(self, table: str, year: int) -> DataFrame:
         """A table as it stands after period ``year``."""
-        if table in HISTORY_TABLES:
+        if table in VERSIONS:
             return self.store.history(table, year)
         if table in VERSIONED_TABLES:
             return self.store.partition(table, year).drop(PERIOD_COLUMN)
@@ -302,28 +285,29 @@ class YearlyLoad:
         def part(table: str) -> DataFrame:
             return self.store.partition(table, y).drop(PERIOD_COLUMN)
 
+        # Open rows are those valid at the period's end.
+        current, started = (lambda t: self.store.open_rows(t, y)), (lambda t: self.store.started_rows(t, y))
         if name == "billing_by_user_year":
-            out = mart.billing_by_user_year(st("dds_sat_billing_prop"), st("dds_link_billing_users"),
-                                            st("dds_link_billing_per_billing"), st("dds_sat_billing_per"),
-                                            st("dds_hub_billing"), period)
+            out = mart.billing_by_user_year(started("dds_sat_billing_prop"), period)
         elif name == "payment_by_user_year":
-            out = mart.payment_by_user_year(st("dds_sat_payment_prop"), st("dds_link_payment_users"),
-                                            st("dds_link_billing_per_payment"), st("dds_sat_billing_per"),
-                                            st("dds_hub_payment"), period)
+            out = mart.payment_by_user_year(started("dds_sat_payment_prop"), current("dds_link_payment_users"),
+                                            current("dds_link_billing_per_payment"), current("dds_sat_billing_per"),
+                                            period)
         elif name == "issue_count_by_user_year":
-            out = mart.issue_count_by_user_year(st("dds_link_issue_users"), st("dds_sat_issue_prop"), period)
+            # A ticket's activity is never before its start, so this year's tickets were loaded this year.
+            out = mart.issue_count_by_user_year(current("dds_link_issue_users"), started("dds_sat_issue_prop"), period)
         elif name == "traffic_gb_by_user_year":
-            out = mart.traffic_gb_by_user_year(st("dds_sat_traffic_prop"), st("dds_link_traffic_users"), period)
+            out = mart.traffic_gb_by_user_year(started("dds_sat_traffic_prop"), period)
         elif name == "billing_year_calendar":
             out = mart.billing_year_calendar(st("dds_sat_billing_per"), period)
         elif name == "user_year_measures":
-            users = st("dds_hub_users").select(F.col("user_nkey").cast("bigint").alias("user_id"))
+            users = known_by(st("dds_hub_users"), period.end).select(F.col("user_nkey").cast("bigint").alias("user_id"))
             out = mart.align_measures(part("billing_by_user_year"), part("payment_by_user_year"),
                                       part("issue_count_by_user_year"), part("traffic_gb_by_user_year"),
                                       users, part("billing_year_calendar"), period)
         elif name == "dm_tfct_agg_year":
             aligned = self.store.partition("user_year_measures", y).drop(PERIOD_COLUMN)
-            out = mart.rollup_fact(aligned, st(MIRROR_LINK_NAME), st("dds_sat_user_mdm"), period, self.run_time)
+            out = mart.rollup_fact(aligned, current(MIRROR_LINK_NAME), current("dds_sat_user_mdm"), period, self.run_time)
         elif name == "dm_dim_segment":
             out = mart.build_dimension(st("dds_hub_segment"), "segment_key", "segment_nkey", "segment_name",
                                        self.run_time)
@@ -369,9 +353,12 @@ class YearlyLoad:
                 self.load_mart_table("user_year_measures", period)
             self._run_stage([t for t in order if t in MART_TABLES], self.load_mart_table, period)
 
+    def _row_count(self, table: str, year: int) -> int:
+        return self.store.row_count(table, year) if table in VERSIONS else self.state(table, year).count()
+
     def row_counts(self, tables: list[str], period: Period) -> list[tuple[str, int]]:
         with ThreadPoolExecutor(max_workers=max(1, self.options.parallelism)) as pool:
-            futures = {t: pool.submit(lambda t=t: self.state(t, period.year).count()) for t in tables}
+            futures = {t: pool.submit(self._row_count, t, period.year) for t in tables}
             return [(t, futures[t].result()) for t in tables]
 
     def run_and_record(self, period: Period, targets: list[str] | None = None) -> DataFrame:
@@ -461,6 +448,3 @@ class YearlyLoad:
         """A table after the last loaded period, in its published column order."""
         last = max(self.store.years_written(table))
         return self.state(table, last)
-
-
-__all__ = ["YearlyLoad", "LoadOptions", "LOAD_TABLES", "closure", "OPEN_TEXT", "CLOSED", "OPEN_SET", "ts_lit"]

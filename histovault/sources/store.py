@@ -1,17 +1,17 @@
-"""Warehouse state as Parquet directories, one version per load period.
+"""Warehouse state as Parquet directories, one partition per load period.
 
 Layout under a state root::
 
     <root>/<table>/load_year=<Y>/...                      period-partitioned tables
-    <root>/<table>/load_year=<Y>/state=closed/...          history tables: rows closed in Y
-    <root>/<table>/load_year=<Y>/state=open/...            history tables: rows open after Y
+    <root>/<table>/load_year=<Y>/state=opened/...          history tables: rows opened in Y, open after it
+    <root>/<table>/load_year=<Y>/state=closed/...          history tables: rows closed in Y, with their end
     <root>/completed_periods/load_year=<Y>/...             row counts of a finished period
 
-Closed rows never change, so a history table after period ``Y`` is the union
-of its closed partitions up to ``Y`` and its open set of ``Y``.  A load only
-reads the open set of the previous period and writes one new partition, so
-nothing is overwritten while it is read and every period can be redone from
-the state version before it.
+A period writes only what it opened or closed.  The open set after period ``Y``
+is every row opened up to ``Y`` less those closed since, matched on the key and
+start of a version; a history table is that set and all rows closed up to ``Y``.
+Nothing is overwritten while it is read, and every period can be redone from
+the partitions before it.
 
 Nothing here deletes data other than a partition of the period being
 (re)written, which a load made itself.
@@ -22,13 +22,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PERIOD_COLUMN = "load_year"
 STATE_COLUMN = "state"
 CLOSED = "closed"
-OPEN_SET = "open"
+OPENED = "opened"
 COMPLETED = "completed_periods"
 
 
@@ -49,13 +49,6 @@ def new_state_root(spark: SparkSession, label: str = "state") -> str:
     return os.path.join(shared_work_dir(spark), f"histovault-{label}-{uuid.uuid4().hex}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,13 +63,17 @@ class StateStore:
 
     ``schemas`` maps table names to their declared column lists; tables read
     with a declared schema skip inference, and a table with no rows yet reads
-    as empty.
+    as empty.  ``versions`` maps history tables to the columns that tell their
+    versions apart: the key, then the start time.  A table whose rows never
+    close has none.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str],
+                 versions: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root
-        self.schemas = schemas or {}
+        self.schemas = schemas
+        self.versions = versions or {}
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -99,60 +96,62 @@ class StateStore:
         """Replace the period's partition of a period-partitioned table, also with no rows."""
         df.write.mode("overwrite").parquet(self.partition_path(table, year))
 
-    def write_history(self, closed_and_open: DataFrame, table: str, year: int) -> None:
-        """Write rows closed in the period and the open set after it, in one job.
+    def write_history(self, changes: DataFrame, table: str, year: int) -> None:
+        """Write the rows opened and closed in the period, told apart by their ``state`` column.
 
-        ``closed_and_open`` carries a ``state`` column with ``closed`` or ``open``.
-        The period's directory exists afterwards even when both sets are empty.
+        The period's directory exists afterwards even when nothing changed.
         """
-        path = self.partition_path(table, year)
-        closed_and_open.write.mode("overwrite").partitionBy(STATE_COLUMN).parquet(path)
+        changes.write.mode("overwrite").partitionBy(STATE_COLUMN).parquet(self.partition_path(table, year))
 
     # -- reading -----------------------------------------------------------------------
-    def _read(self, table: str) -> DataFrame:
-        ddl = self.schemas.get(table)
-        if ddl is None:
-            return self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
-        full = f"{ddl}, {PERIOD_COLUMN} int, {STATE_COLUMN} string"
-        if not _exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], full)
-        reader = self.spark.read.schema(full).option("basePath", self.path(table))
-        df = reader.parquet(self.path(table))
-        return df
-
-    def _drop_state(self, df: DataFrame) -> DataFrame:
-        return df.drop(STATE_COLUMN) if STATE_COLUMN in df.columns else df
+    def _read(self, table: str, first: int | None = None, last: int | None = None) -> DataFrame:
+        """Stored rows of a range of load years; partitions outside it are not even listed."""
+        schema = f"{self.schemas[table]}, {PERIOD_COLUMN} int, {STATE_COLUMN} string"
+        paths = [self.partition_path(table, y) for y in self.years_written(table)
+                 if (first is None or y >= first) and (last is None or y <= last)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
 
     def partitions(self, table: str, first: int | None = None, last: int | None = None) -> DataFrame:
         """Rows of a period-partitioned table, optionally limited to a range of load years."""
-        df = self._drop_state(self._read(table))
-        if first is not None:
-            df = df.where(F.col(PERIOD_COLUMN) >= first)
-        if last is not None:
-            df = df.where(F.col(PERIOD_COLUMN) <= last)
-        return df
+        return self._read(table, first, last).drop(STATE_COLUMN)
 
     def partition(self, table: str, year: int) -> DataFrame:
         return self.partitions(table, year, year)
 
+    def _added(self, table: str) -> Column:
+        """Whether a stored row started in its partition's year; else it closes one that started earlier."""
+        version = self.versions[table]
+        if not version:
+            return F.lit(True)
+        return (F.col(STATE_COLUMN) == OPENED) | (F.year(version[-1]) >= F.col(PERIOD_COLUMN))
+
     def open_rows(self, table: str, year: int) -> DataFrame:
         """Open set of a history table after period ``year``."""
-        df = self._read(table)
-        return df.where((F.col(PERIOD_COLUMN) == year) & (F.col(STATE_COLUMN) == OPEN_SET)).drop(
-            PERIOD_COLUMN, STATE_COLUMN)
+        rows, version = self._read(table, last=year), self.versions[table]
+        opened = rows.where(F.col(STATE_COLUMN) == OPENED).drop(PERIOD_COLUMN, STATE_COLUMN)
+        if not version:
+            return opened
+        ended = rows.where(~self._added(table)).select(*version)
+        return opened.join(ended, version, "left_anti").select(*opened.columns)
 
     def closed_rows(self, table: str, last: int, first: int | None = None) -> DataFrame:
-        df = self._read(table).where((F.col(PERIOD_COLUMN) <= last) & (F.col(STATE_COLUMN) == CLOSED))
-        if first is not None:
-            df = df.where(F.col(PERIOD_COLUMN) >= first)
-        return df.drop(PERIOD_COLUMN, STATE_COLUMN)
+        rows = self._read(table, first, last).where(F.col(STATE_COLUMN) == CLOSED)
+        return rows.drop(PERIOD_COLUMN, STATE_COLUMN)
+
+    def started_rows(self, table: str, year: int) -> DataFrame:
+        """Rows of a history table that period ``year`` added, open or closed again within it."""
+        return self._read(table, year, year).where(self._added(table)).drop(PERIOD_COLUMN, STATE_COLUMN)
 
     def history(self, table: str, year: int) -> DataFrame:
         """All rows of a history table after period ``year``: closed up to it plus its open set."""
-        df = self._read(table)
-        keep = ((F.col(STATE_COLUMN) == CLOSED) & (F.col(PERIOD_COLUMN) <= year)) | (
-            (F.col(STATE_COLUMN) == OPEN_SET) & (F.col(PERIOD_COLUMN) == year))
-        return df.where(keep).drop(PERIOD_COLUMN, STATE_COLUMN)
+        opened = self.open_rows(table, year)
+        return opened.unionByName(self.closed_rows(table, year)) if self.versions[table] else opened
+
+    def row_count(self, table: str, year: int) -> int:
+        """Rows of a history table after period ``year``; each is counted where it was added."""
+        return self._read(table, last=year).where(self._added(table)).count()
 
     # -- completion log ------------------------------------------------------------------
     def completed_years(self) -> list[int]:

@@ -126,7 +126,7 @@ def test_merge_matches_rerun_of_the_same_period(spark, tmp_path):
     out = merge_versions(state.where("exp_dt = TIMESTAMP_NTZ'2999-12-31 00:00:00'"),
                          state.where("eff_dt >= TIMESTAMP_NTZ'2013-03-10 00:00:00'"), ["user_id"], "hashsum",
                          schema_of(spec.ddl))
-    assert out.where("state = 'closed'").count() == 0 and out.where("state = 'open'").count() == 1
+    assert out.count() == 0
 
 
 def test_delta_satellite_closes_at_period_start(spark, tmp_path):
