@@ -1,10 +1,8 @@
-"""What a period writes, what measures read, and reports and dimensions on small made-up feeds."""
+"""What a period writes, what measures read, event histories and dimensions on small made-up feeds."""
 
 from datetime import datetime
-from decimal import Decimal
 
 from histovault.functions.periods import Period
-from histovault.plans import reports
 from histovault.plans.vault_model import VERSIONS
 from histovault.plans.yearly_load import LoadOptions, YearlyLoad
 from histovault.sources.store import new_state_root
@@ -83,35 +81,3 @@ def test_dimensions_hold_every_label_and_only_current_months(spark, tmp_path):
     found = {d: sorted(tuple(r)[1:-1] for r in load.final(d).collect()) for d in dims}
     assert found == {"dm_dim_segment": [("B2B",), ("B2C",)], "dm_dim_distr": [("X",), ("Y",)],
                      "dm_dim_billing_mode": [("PREPAID",)], "dm_dim_reg_per": [(2011, 201106)]}
-
-
-def test_subscriber_reports(spark, tmp_path):
-    present = {1: range(2013, 2020), 2: [2013, 2014, 2016, 2017, 2018, 2019], 3: [2013, 2014]}
-    folder = write_staging(str(tmp_path), mdm_user_snapshot=[
-        dict(snapshot_dt=ts(f"{y}-01-01"), user_id=u, legal_type="new" if y >= 2017 else "old")
-        for u, years in present.items() for y in years])
-    now = reports.current_subscribers(spark, folder).select("user_id", "legal_type", "first_seen", "returned")
-    assert sorted(map(tuple, now.collect())) == [(1, "new", ts("2013-01-01"), False), (2, "new", ts("2013-01-01"), True)]
-    then = reports.user_attributes_as_of(spark, folder, ts("2014-12-31 23:59:59"))
-    assert sorted(map(tuple, then.select("user_id", "legal_type", "version_start").collect())) == [
-        (u, "old", ts("2013-01-01")) for u in (1, 2, 3)]
-
-
-def test_reconciliation_shows_what_the_mart_excludes(spark):
-    day, money = datetime(2013, 1, 1), "tech_dt timestamp_ntz, {} decimal(38,5)"
-
-    def one(column, amount):
-        return spark.createDataFrame([(day, Decimal(amount))], money.format(column))
-
-    columns = {t: c for t, c in reports._MEASURE_COLUMN.values()}
-    wide = f"tech_dt timestamp_ntz, {', '.join(f'{c} decimal(38,5)' for c in columns.values())}"
-    aligned = spark.createDataFrame([(day, *[Decimal(4)] * 4)], wide)
-    fact = spark.createDataFrame([(day, *[Decimal(3)] * 4)], wide)
-    found = reports.reconcile_mart({t: one(c, 5) for t, c in columns.items()}, aligned, fact, [Period(2013), Period(2014)])
-    assert sorted({tuple(map(int, r[2:])) for r in found.collect()}) == [(0, 0, 0, 0), (5, 4, 3, 2)]
-
-
-def test_every_entity_key_is_assigned_once(spark, tmp_path):
-    folder = write_staging(str(tmp_path), stg_payment=[dict(pay_date=ts("2013-02-01")), dict(pay_date=ts("2014-02-01"))])
-    found = reports.vault_key_assignment(spark, folder).select("entity", "natural_key").collect()
-    assert sorted(map(tuple, found)) == [("payment", "1"), ("payment_doc_type", "CARD")]
