@@ -24,12 +24,12 @@ def flag_duplicates(df: DataFrame, keys: list[str], order: list[Column], scope:
                     column: str = "del_ind") -> DataFrame:
     """Flag all but the first row per key: the winner gets 0, the others 1; no row is removed.
 
-    ``order`` ranks the rows of a key (first wins).  The remaining columns are
-    appended as tie-breakers so that the winner does not depend on input order
+    ``order`` ranks the rows of a key (first wins).  The remaining columns,
+    ascending with nulls last, break ties, so that the winner does not depend on input order
     or partitioning.  ``scope`` (default ``tech_dt``) limits ranking to one period.
     """
     scope = ["tech_dt"] if scope is None else scope
-    tie = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys and c not in scope]
+    tie = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c not in scope]
     w = Window.partitionBy(*scope, *keys).orderBy(*order, *tie)
     return df.withColumn(column, F.when(F.row_number().over(w) == 1, F.lit(0)).otherwise(F.lit(1)))
 

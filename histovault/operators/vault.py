@@ -205,14 +205,15 @@ def load_delta_satellite(open_rows: DataFrame, batch: DataFrame, key: str, hash_
 
 
 def collapse_versions(rows: DataFrame, keys: list[str], time: str, hash_col: str, carry: list[str],
-                      one_row_per_key: bool = False) -> DataFrame:
+                      one_row_per_key: bool = False, ties: list[str] | None = None) -> DataFrame:
     """Gaps and islands: consecutive rows of a key with equal hash form one version (run).
 
     A run starts at its first event time cut to the second and ends one second
     before the next run starts; the last run ends at OPEN.  Runs that do not
     start before their end (one second or shorter) are dropped.  So A, A, B, A
-    gives three runs.  Rows of one key are ordered by event time, then by hash
-    and the carried columns, so the result does not depend on input order.
+    gives three runs.  Rows of one key are ordered by event time, then by
+    ``ties``, hash and the carried columns, so the result does not depend on
+    input order.
 
     Rows are compared in two steps, so that a key holding a large share of the
     rows is not sorted in one task: first within each day of a key, which keeps
@@ -223,8 +224,9 @@ def collapse_versions(rows: DataFrame, keys: list[str], time: str, hash_col: str
     Returns ``keys``, ``hash_col``, ``carry`` (values of the run's first row),
     ``eff_dt`` and ``exp_dt``.
     """
-    starts = rows.select(*keys, hash_col, *carry, F.col(time).alias("_t"))
-    order = ["_t", hash_col, *carry]
+    ties = {f"_tie{i}": c for i, c in enumerate(ties or [])}
+    starts = rows.select(*keys, hash_col, *carry, F.col(time).alias("_t"), *[F.col(c).alias(t) for t, c in ties.items()])
+    order = ["_t", *ties, hash_col, *carry]
     by_key = Window.partitionBy(*keys).orderBy(*order)
     if not one_row_per_key:
         by_day = Window.partitionBy(*keys, F.to_date("_t")).orderBy(*order)
@@ -236,7 +238,7 @@ def collapse_versions(rows: DataFrame, keys: list[str], time: str, hash_col: str
             .withColumn("_next", F.lead("eff_dt").over(by_key))
             .withColumn("exp_dt", F.coalesce(F.col("_next") - one_second(), open_end()))
             .where(F.col("eff_dt") < F.col("exp_dt"))
-            .drop("_t", "_next"))
+            .drop("_t", "_next", *ties))
 
 
 def merge_versions(open_rows: DataFrame, runs: DataFrame, keys: list[str], hash_col: str,

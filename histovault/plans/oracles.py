@@ -4,7 +4,7 @@ Each statement runs over the staging tables registered as views under their
 own names and computes a table for all periods at once, without the yearly
 state the Spark loads carry from period to period.  Tests compare the Spark
 results with them.  Ties that the table definitions leave open are broken
-the same way as in the Spark loads (remaining columns ascending, nulls first).
+the same way as in the Spark loads (remaining columns ascending, nulls last).
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ _STORE = {
 def store_cte(name: str) -> str:
     """``<name>_loaded``: store rows of all periods with flags as loaded."""
     cols, event, key, order, tie, stg = _STORE[name]
-    tie_order = ", ".join(f"{c.strip()} ASC NULLS FIRST" for c in tie.split(","))
+    tie_order = ", ".join(f"{c.strip()} ASC NULLS LAST" for c in tie.split(","))
     return f"""{name}_sliced AS (
   SELECT {cols}, {_year(event)} AS tech_dt FROM {stg}
   WHERE {event} >= {FIRST} AND {event} < {NEXT}

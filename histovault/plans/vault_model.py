@@ -106,6 +106,7 @@ class EventHistory:
     ddl: str
     one_row_per_key: bool = False
     hashed: bool = True
+    ties: tuple = ()            # source columns that order rows of one instant
 
     @property
     def recurs(self) -> bool:
@@ -239,7 +240,8 @@ PERIOD_LINKS: list[PeriodLink] = [
 EVENT_HISTORIES: list[EventHistory] = [
     EventHistory("dds_sat_user_prop", "payment", ["user_id"], "pay_date",
                  {"user_account": "account", "user_phone": "phone"}, _keys("user_key"),
-                 "user_key string, user_id bigint, user_account string, user_phone string, " + _SAT_TAIL),
+                 "user_key string, user_id bigint, user_account string, user_phone string, " + _SAT_TAIL,
+                 ties=("pay_doc_type", "pay_doc_num")),
     EventHistory("dds_sat_payment_prop", "payment", ["pay_doc_num"], "pay_date",
                  {"payment_sum_rub": "sum", "payment_dttm": "pay_date"}, _keys("payment_key"),
                  "payment_key string, pay_doc_num bigint, payment_sum_rub decimal(18,2), "
@@ -256,7 +258,7 @@ EVENT_HISTORIES: list[EventHistory] = [
                  one_row_per_key=True),
     EventHistory("dds_sat_device", "traffic", ["device_id"], "timestamp_src", {"device_ip_addr": "device_ip_addr"},
                  _keys("device_key"),
-                 "device_key string, device_id string, device_ip_addr string, " + _SAT_TAIL),
+                 "device_key string, device_id string, device_ip_addr string, " + _SAT_TAIL, ties=("user_id",)),
     EventHistory("dds_link_device_users", "traffic", ["device_id"], "timestamp_src", {"user_id": "user_id"},
                  _keys("device_key", "user_key"),
                  "device_key string, user_key string, device_id string, user_id bigint, " + _LINK_TAIL,

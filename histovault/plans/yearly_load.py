@@ -105,9 +105,9 @@ class YearlyLoad:
     """Loads staging feeds into a warehouse whose state lives under ``state_root``."""
 
     def __init__(self, spark: SparkSession, staging_folder: str, state_root: str,
-                 options: LoadOptions | None = None):
+                 options: LoadOptions | None = None, feeds: StagingFeeds | None = None):
         self.spark = spark
-        self.feeds = StagingFeeds(spark, staging_folder)
+        self.feeds = feeds or StagingFeeds(spark, staging_folder)
         self.store = StateStore(spark, state_root, TABLE_DDL, VERSIONS)
         self.options = options or LoadOptions()
         self.run_time = self.options.run_time or datetime.now().replace(microsecond=0)
@@ -209,13 +209,14 @@ class YearlyLoad:
         hash_col = "hashsum" if s.hashed else "user_id"
         rows = src.select(*s.keys, F.col(s.time).alias("_time"),
                           *[F.col(v).alias(a) for a, v in s.attrs.items() if a not in s.keys],
-                          "load_dttm")
+                          "load_dttm", *[F.col(c).alias(f"_by_{c}") for c in s.ties])
         if s.hashed:
             rows = rows.withColumn("hashsum", attribute_hash(*s.attrs.keys(), types={
                 f.name: f.dataType for f in rows.schema.fields}))
         rows = rows.where(F.col(hash_col).isNotNull())
-        carry = [c for c in rows.columns if c not in (*s.keys, "_time", hash_col)]
-        runs = collapse_versions(rows, s.keys, "_time", hash_col, carry, one_row_per_key=s.one_row_per_key)
+        carry = [c for c in rows.columns if c not in (*s.keys, "_time", hash_col) and not c.startswith("_by_")]
+        runs = collapse_versions(rows, s.keys, "_time", hash_col, carry, one_row_per_key=s.one_row_per_key,
+                                 ties=[f"_by_{c}" for c in s.ties])
         runs = runs.select(*runs.columns, *[f().alias(k) for k, f in s.key_columns.items()])
         runs = runs.select(*schema.fieldNames())
         open_rows = self._open_before(s.name, period) if s.recurs else self._empty(s.ddl)

@@ -63,6 +63,12 @@ class StagingFeeds:
             self._cache[name] = read_staging(self.spark, self.folder, name)
         return self._cache[name]
 
+    def replaced(self, tables: dict[str, DataFrame]) -> StagingFeeds:
+        """The same feeds with other rows for some tables."""
+        feeds = StagingFeeds(self.spark, self.folder)
+        feeds._cache = {**self._cache, **tables}
+        return feeds
+
     @property
     def payment(self) -> DataFrame:
         return self["stg_payment"]

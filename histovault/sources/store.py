@@ -49,7 +49,7 @@ def new_state_root(spark: SparkSession, label: str = "state") -> str:
     return os.path.join(shared_work_dir(spark), f"histovault-{label}-{uuid.uuid4().hex}")
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,6 +58,13 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def finished_writes(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers N of the folders ``name=N`` under ``path`` that were written to the end."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{name}=*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+
 class StateStore:
     """Reads and writes the per-period state of warehouse tables under one root.
 
@@ -83,7 +90,7 @@ class StateStore:
 
     def years_written(self, table: str) -> list[int]:
         out = []
-        for name in _list_dirs(self.spark, self.path(table)):
+        for name in list_dirs(self.spark, self.path(table)):
             if name.startswith(PERIOD_COLUMN + "="):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
@@ -149,6 +156,15 @@ class StateStore:
         opened = self.open_rows(table, year)
         return opened.unionByName(self.closed_rows(table, year)) if self.versions[table] else opened
 
+    def changes(self, table: str, last: int, first: int | None = None) -> DataFrame:
+        """What each period added to a table and closed in it, with ``load_year`` and ``change``.
+
+        A ``closed`` row ends one that an earlier period left open, found by key and start.  Applied in
+        order, the changes of a range of periods turn the table before it into the table after it.
+        """
+        added = self._added(table) if self.versions.get(table) else F.lit(True)
+        return self._read(table, first, last).withColumn("change", F.when(added, "added").otherwise(CLOSED)).drop(STATE_COLUMN)
+
     def row_count(self, table: str, year: int) -> int:
         """Rows of a history table after period ``year``; each is counted where it was added."""
         return self._read(table, last=year).where(self._added(table)).count()
