@@ -93,8 +93,11 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have a long ``id`` and an integer array ``vector`` without nulls.  Candidates with
     the query's own id don't count; ties go to the smaller id.  Vectors of unequal length are
     compared over the shorter one's components.  All candidates are searched; a query without
-    any has no rows.
+    any has no rows.  Rows without an id take no part.  Of queries that share an id only the one with
+    the smallest vector is asked; a candidate that is there several times counts as often.
     """
+    candidates = candidates.filter("id IS NOT NULL")
+    queries = queries.filter("id IS NOT NULL").groupBy("id").agg(F.min("vector").alias("vector"))
     index, _ = packed(candidates, INDEX_ROWS, "part")
     asked, blocks = packed(queries, QUERY_ROWS, "query")
     cells = index.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, "query")

@@ -99,6 +99,8 @@ def test_top_k_matches_brute_force(spark):
         best = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:4]
         assert found[q] == [(i, scores[i]) for i in best]
     assert top_k(rows.limit(0), rows, 4).count() == 0
+    repeated = spark.createDataFrame([(1, [1, 0]), (1, [1, 0]), (2, [3, 0]), (None, [9, 9])], rows.schema)
+    assert sorted(map(tuple, top_k(repeated, repeated, 4).collect())) == [(1, 1, 2, 3), (2, 1, 1, 3), (2, 2, 1, 3)]
     odd = spark.createDataFrame([([1.0],), (None,), ([],), ([None],), ([float("nan")],), ([float("inf")],)], "v array<double>")
     assert [r[0] for r in odd.select(usable(F.col("v"))).collect()] == [True] + [False] * 5
 
