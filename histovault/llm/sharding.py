@@ -29,6 +29,8 @@ HEAVY_PARTS = 20_000
 #: A group above this part of a shard's fair share is cut into pieces a quarter that large.
 LARGEST_GROUP = 0.5
 
+SHARDS = 40
+
 Load = tuple[int, int]  # size, node of the tree of merged sets
 
 
@@ -84,7 +86,7 @@ def _difference_bucket(shards: int, heavy: int):
         part = np.arange(shards, shards + len(groups), dtype="int32")
         for which, _, shard in difference(([size] for size in groups["size"].tolist()[first:]), shards):
             part[first + which] = shard
-        return groups.assign(part=part)[["bucket", "group", "piece", "part", "size", "rows"]]
+        return groups.assign(part=part)[["bucket", "group", "piece", "part", "size"]]
 
     return run
 
@@ -94,8 +96,8 @@ def deal_to_shards(rows: DataFrame, shards: int, size: Column, group: Column, or
 
     Rows with equal ``group`` (a long; null is a group as well) share a shard, unless the group
     alone exceeds half a shard's fair share: such a group is cut into pieces.  ``size`` is a
-    positive long.  ``slot`` counts from 0 without gaps within a shard; ties in ``order`` may fall
-    either way.  All rows are kept, repeated ones too.  No rows give no rows.
+    positive long.  ``slot`` counts from 0 without gaps within a shard, in the order of ``order``;
+    ties may fall either way.  All rows are kept, repeated ones too.  No rows give no rows.
 
     ``rows`` is stored once, so it should hold keys and sizes rather than texts.
     """
@@ -114,42 +116,55 @@ def deal_to_shards(rows: DataFrame, shards: int, size: Column, group: Column, or
     keyed = keyed.withColumn("piece", F.pmod("at", F.coalesce(F.try_element_at(pieces, F.col("group")), F.lit(1))).cast("int"))
     keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("group", "piece"), F.lit(buckets)).cast("int"))
 
-    groups = keyed.groupBy("bucket", "group", "piece").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    dealt = settled(groups.groupBy("bucket").applyInPandas(_difference_bucket(shards, total // HEAVY_PARTS), "bucket int, group long, piece int, part int, size long, rows long"))
-    parts = dealt.groupBy("bucket", "part").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows")).collect()  # at most MAX_BUCKETS * shards + HEAVY_PARTS
+    groups = keyed.groupBy("bucket", "group", "piece").agg(F.sum("size").alias("size"))
+    dealt = settled(groups.groupBy("bucket").applyInPandas(_difference_bucket(shards, total // HEAVY_PARTS), "bucket int, group long, piece int, part int, size long"))
+    parts = dealt.groupBy("bucket", "part").agg(F.sum("size").alias("size")).collect()  # at most MAX_BUCKETS * shards + HEAVY_PARTS
     places = _combine_buckets(spark, parts, shards)
 
     keyed = keyed.join(dealt.select("bucket", "group", "piece", "part"), ["bucket", "group", "piece"]).join(F.broadcast(places), ["bucket", "part"])
-    within = Window.partitionBy("bucket", "part").orderBy("order", "at")
-    return keyed.withColumn("slot", F.col("before") + F.row_number().over(within) - 1).select(*(F.col("row")[c].alias(c) for c in columns), "shard", "slot")
+    # Slots are counted in ranges of the order, so that no task needs all rows of a shard.
+    ranged = settled(keyed.select("row", "shard", "order", "at").repartitionByRange("order", "at").withColumn("range", F.spark_partition_id()))
+    earlier = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("shard", "range").agg(F.count("*").alias("rows")).withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    within = Window.partitionBy("shard", "range").orderBy("order", "at")
+    numbered = ranged.join(ranges, ["shard", "range"]).withColumn("slot", F.col("before") + F.row_number().over(within) - 1)
+    return numbered.select(*(F.col("row")[c].alias(c) for c in columns), "shard", "slot")
 
 
 def _combine_buckets(spark: SparkSession, parts: list, shards: int) -> DataFrame:
-    """Shard of each part, and the number of the shard's rows in earlier parts."""
+    """Shard of each part."""
     partitions: dict[tuple[int, int], list] = {}
     for p in sorted(parts, key=lambda p: (p["bucket"], p["part"])):
         partitions.setdefault((p["bucket"], max(p["part"], shards - 1)), []).append(p)
     listed = list(partitions.values())
-    before, places = [0] * shards, []
-    for which, place, shard in sorted(difference(([p["size"] for p in b] for b in listed), shards)):
-        p = listed[which][place]
-        places.append((p["bucket"], p["part"], shard, before[shard]))
-        before[shard] += p["rows"]
-    return spark.createDataFrame(places, "bucket int, part int, shard int, before long")
+    places = [(listed[which][place]["bucket"], listed[which][place]["part"], shard) for which, place, shard in difference(([p["size"] for p in b] for b in listed), shards)]
+    return spark.createDataFrame(places, "bucket int, part int, shard int")
 
 
-def sharded_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """Shard of every document: equal texts stay together, shards are nearly equal in bytes.
+def document_keys(docs: DataFrame, *others: str) -> DataFrame:
+    """What sharding needs of the documents: (doc_id, size, text_crc32, text_hash), and ``others``.
 
     A document's size is its text's UTF-8 length plus 16 bytes for its record; a null text counts as
-    empty.  ``law`` names what the shards keep equal, ``grown_shard`` is null under this law.
+    empty.
     """
     text = F.coalesce(docs["text"], F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
-    dealt = deal_to_shards(rows, shards, F.col("size"), F.col("text_hash"), F.col("doc_id"))
+    return docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"), *others)
+
+
+def sharded_keys(keys: DataFrame, shards: int, order: Column) -> DataFrame:
+    """Shard of every document, given its keys; slots follow ``order``.
+
+    ``law`` names what the shards keep equal, ``grown_shard`` is null under this law.
+    """
+    dealt = deal_to_shards(keys, shards, F.col("size"), F.col("text_hash"), order)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Shard of every document: equal texts stay together, shards are nearly equal in bytes."""
+    return sharded_keys(document_keys(docs), shards, F.col("doc_id"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes."""
     return sharded_documents(read_table(spark, folder, "documents"))

@@ -41,6 +41,20 @@ def test_shards_are_even_and_groups_stay_together(spark):
     assert all(len(h) == 1 for text, h in homes.items() if not text.startswith("hot"))
 
 
+def test_prefixes_of_a_shard_keep_the_source_weights(spark):
+    import corpus_pipeline
+
+    # One document in ten is of source b, which is due 17.7 % of the bytes while it lasts.
+    docs = spark.range(8000).selectExpr("if(id % 7 = 0, null, id) as doc_id", "if(id % 10 = 0, 'b', 'a') as source", "concat(id, repeat(' x', 2000)) as text")
+    placed = corpus_pipeline.shard(spark, docs, "").collect()
+    assert len(placed) == 8000
+    source = {r["text_crc32"]: r["source"] for r in docs.select("source", F.crc32("text").alias("text_crc32")).collect()}
+    for part in (0.2, 0.4):
+        first = [r for r in placed if r["slot"] < part * 200]
+        assert {r["shard"] for r in first} == set(range(40))
+        assert abs(np.mean([source[r["text_crc32"]] == "b" for r in first]) - 0.177) < 0.02
+
+
 def test_sources_stay_within_a_block_of_their_share(spark):
     weights, blocks = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, {"a": 500, "b": 450, "c": 350, "d": 5}
     phases = schedule(blocks, weights)
