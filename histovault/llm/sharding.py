@@ -26,8 +26,8 @@ BUCKET_GROUPS = 10_000
 MIN_BUCKETS, MAX_BUCKETS = 64, 8_192
 #: Groups above one part in so many of the total size are differenced one by one at the end.
 HEAVY_PARTS = 20_000
-#: A group above this part of a shard's fair share is cut into pieces a quarter that large.
-LARGEST_GROUP = 0.5
+#: A group above a shard's fair share is cut into pieces of one part in so many of the share.
+SHARE_PIECES = 8
 
 SHARDS = 40
 
@@ -95,7 +95,8 @@ def deal_to_shards(rows: DataFrame, shards: int, size: Column, group: Column, or
     """Add ``shard`` and ``slot`` to every row so that the shards' total sizes are nearly equal.
 
     Rows with equal ``group`` (a long; null is a group as well) share a shard, unless the group
-    alone exceeds half a shard's fair share: such a group is cut into pieces.  ``size`` is a
+    alone exceeds a shard's fair share: no even split can hold such a group, so it is cut into
+    pieces.  Many groups above half a share can leave the shards uneven.  ``size`` is a
     positive long.  ``slot`` counts from 0 without gaps within a shard, in the order of ``order``;
     ties may fall either way.  All rows are kept, repeated ones too.  No rows give no rows.
 
@@ -110,8 +111,8 @@ def deal_to_shards(rows: DataFrame, shards: int, size: Column, group: Column, or
     total, n_groups = totals[0] or 0, totals[1]
     share = total / shards
     buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, n_groups // BUCKET_GROUPS))
-    # Each of these exceeds half a share, so there are fewer than twice as many as shards.
-    large = {r["group"]: max(2, round(r["size"] / (share * LARGEST_GROUP / 4))) for r in per_group.filter(F.col("size") > share * LARGEST_GROUP).collect()}
+    # Each of these exceeds a share, so there are fewer than shards.
+    large = {r["group"]: round(r["size"] / share * SHARE_PIECES) for r in per_group.filter(F.col("size") > share).collect()}
     pieces = F.create_map(*(F.lit(x) for kv in large.items() for x in kv)) if large else F.create_map().cast("map<bigint,int>")
     keyed = keyed.withColumn("piece", F.pmod("at", F.coalesce(F.try_element_at(pieces, F.col("group")), F.lit(1))).cast("int"))
     keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("group", "piece"), F.lit(buckets)).cast("int"))
@@ -161,7 +162,7 @@ def sharded_keys(keys: DataFrame, shards: int, order: Column) -> DataFrame:
 
 
 def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Shard of every document: equal texts stay together, shards are nearly equal in bytes."""
+    """Shard of every document, nearly equal in bytes; equal texts stay together up to a shard's fair share."""
     return sharded_keys(document_keys(docs), shards, F.col("doc_id"))
 
 

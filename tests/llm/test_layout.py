@@ -41,6 +41,20 @@ def test_shards_are_even_and_groups_stay_together(spark):
     assert all(len(h) == 1 for text, h in homes.items() if not text.startswith("hot"))
 
 
+def test_equal_texts_of_up_to_a_share_stay_together(spark):
+    texts = ["a" * 7000] * 2 + ["b" * 300] * 60 + ["c" * 900] * 50 + ["x" * n for n in range(1, 501)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharded_documents(docs, 8).collect()
+    sizes, homes = Counter(), {}
+    for r in rows:
+        sizes[r["shard"]] += r["size"]
+        homes.setdefault(texts[r["doc_id"]][0] + str(r["size"]), set()).add(r["shard"])
+    share = sum(sizes.values()) / 8
+    assert share / 2 < 2 * 7016 < share < 50 * 916  # the first group fits a shard, the third doesn't
+    assert max(sizes.values()) - min(sizes.values()) < 0.05 * share
+    assert [h for h, shards in homes.items() if len(shards) > 1] == ["c916"]
+
+
 def test_prefixes_of_a_shard_keep_the_source_weights(spark):
     import corpus_pipeline
 
