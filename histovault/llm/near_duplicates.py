@@ -70,11 +70,16 @@ def _node(shingles: np.ndarray) -> int:
     return int(mixed(np.array([np.sum(mixed(shingles + np.uint64(1))) + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
+def _signed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes as signed numbers in the same order."""
+    return (hashes ^ np.uint64(1 << 63)).astype(np.int64)
+
+
 def _sketch(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows = [(_node(s) if len(s) else None, len(s), s[:RETAINED].astype(np.int64)) for s in shingle_sets(part.column("text"), length)]
+                rows = [(_node(s) if len(s) else None, len(s), _signed(s[:RETAINED])) for s in shingle_sets(part.column("text"), length)]
                 nodes, sizes, retained = zip(*rows)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(retained, pa.list_(pa.int64()))], ["doc_id", "node", "n_shingles", "retained"])
 

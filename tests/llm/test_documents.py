@@ -57,6 +57,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicate_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_that_extend_another_are_linked_at_the_threshold(spark):
+    texts = []
+    for pair in range(1200):
+        words = [f"w{pair}x{i}" for i in range(64 + 4 * (pair % 9) + 4)]  # 64 to 96 shingles, and a quarter more
+        texts += [" ".join(words), " ".join(words + [f"more{pair}x{i}" for i in range((len(words) - 4) // 4)])]
+    found = near_duplicate_groups(documents(spark, texts), Similarity(5, 80)).collect()
+    assert [r["doc_id"] for r in found if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
