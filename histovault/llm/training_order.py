@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histovault.llm.tables import read_table, shared_folder
@@ -139,15 +139,41 @@ def write_records(ordered: DataFrame, folder: str, length: int = SEQUENCE_TOKENS
     ordered.select("shard", record.alias("record")).write.partitionBy("shard").text(folder)
 
 
-def ordered_documents(docs: DataFrame, ranks_path: str, key: int = 20_240_601) -> DataFrame:
-    """Training order of all documents' token sequences: (shard, slot, doc_id, piece, n_tokens, tokens)."""
+def read_records(index: DataFrame, folder: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Add ``tokens`` to ``index`` (shard, slot, doc_id, piece, n_tokens) from the record files in ``folder``.
+
+    ``index`` must list every slot.
+    """
+    files = index.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = files.select(F.regexp_extract("path", r"shard=(\d+)/[^/]*$", 1).cast("int").alias("shard"), "content")
+    entries = index.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("slot", "doc_id", "piece", "n_tokens"))).alias("entries"))
+
+    def records(content: Column) -> Column:
+        def record(entry: Column, at: Column) -> Column:
+            tokens = F.substring(content, at * (2 * length + 1) + 1, 2 * entry["n_tokens"])
+            return F.struct(*(entry[c].alias(c) for c in ("slot", "doc_id", "piece", "n_tokens")), tokens.alias("tokens"))
+
+        return F.transform("entries", record)
+
+    # As the element of an array, a file's content is copied once rather than for every record.
+    return files.join(entries, "shard").select("shard", F.inline(F.transform(F.array("content"), records)[0]))
+
+
+def ordered_documents(docs: DataFrame, ranks_path: str, key: int = 20_240_601, folder: str | None = None) -> DataFrame:
+    """Write all documents' token sequences in training order as record files, and read them back.
+
+    The files go to ``folder``/records, by default in a new folder beside other stored results.  Rows are
+    (shard, slot, doc_id, piece, n_tokens, tokens), the tokens as the files hold them.
+    """
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     spark = docs.sparkSession
-    folder = f"{shared_folder(spark)}/sequences-{os.urandom(8).hex()}"
-    token_sequences(docs, ranks).withColumn("at", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
-    ordered = in_training_order(spark.read.parquet(folder), key)
-    return ordered.select("shard", "slot", "doc_id", "piece", (F.octet_length("tokens") / 2).cast("int").alias("n_tokens"), "tokens")
+    folder = folder or f"{shared_folder(spark)}/training-order-{os.urandom(8).hex()}"
+    sequences = token_sequences(docs, ranks).withColumn("n_tokens", (F.octet_length("tokens") / 2).cast("int"))
+    sequences.withColumn("at", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/sequences")
+    stored = spark.read.parquet(f"{folder}/sequences")
+    write_records(in_training_order(stored.select("tokens", "at"), key), f"{folder}/records")
+    return read_records(in_training_order(stored.drop("tokens"), key), f"{folder}/records")
 
 
 def document_training_order(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from histovault.llm.chat import conversation_digests, format_conversations, pars
 from histovault.llm.mixing import mix_sources, schedule, turns_of
 from histovault.llm.sharding import difference, sharded_documents
 from histovault.llm.topk import top_k, usable
-from histovault.llm.training_order import WordTokens, in_training_order, load_encoding, permuted, token_sequences, write_records
+from histovault.llm.training_order import WordTokens, in_training_order, load_encoding, ordered_documents, permuted, token_sequences, write_records
 
 
 def test_differencing_keeps_every_load():
@@ -114,6 +114,22 @@ def test_records_give_the_texts_back(spark, tmp_path):
     assert {i: encoding.decode(np.frombuffer(b, "<u2")[:-1].tolist()) for i, b in back.items()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_ordered_documents_are_written_as_records(spark, tmp_path):
+    (tmp_path / "ranks").write_bytes(b"".join(base64.b64encode(bytes([i])) + b" %d\n" % i for i in range(256)))
+    docs = spark.range(17000).selectExpr("id as doc_id", "if(id % 100 = 0, repeat(id || '\n', 200), string(id)) as text")
+    rows = ordered_documents(docs, str(tmp_path / "ranks"), folder=str(tmp_path / "out")).collect()
+    files = {int(f.parent.name.split("=")[1]): f.read_bytes() for f in (tmp_path / "out/records").glob("shard=*/part-*")}
+    assert sorted(files) == [0, 1] and sum(map(len, files.values())) == 1025 * len(rows)
+    assert sorted(r["slot"] for r in rows) == list(range(len(rows)))
+    back = {}
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
+        at = 1025 * (r["slot"] - 16384 * r["shard"])
+        assert files[r["shard"]][at : at + 1024] == bytes(r["tokens"]).ljust(1024, b"\0") and len(r["tokens"]) == 2 * r["n_tokens"]
+        back[r["doc_id"]] = back.get(r["doc_id"], b"") + bytes(r["tokens"])
+    assert all(bytes(np.frombuffer(back[r["doc_id"]], "<u2")[:-1].astype(np.uint8)).decode() == r["text"] for r in docs.collect())
+    assert ordered_documents(docs.limit(0), str(tmp_path / "ranks")).count() == 0
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-60, 60, (300, 12))
