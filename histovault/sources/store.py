@@ -49,6 +49,13 @@ def new_state_root(spark: SparkSession, label: str = "state") -> str:
     return os.path.join(shared_work_dir(spark), f"histovault-{label}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df``, written to a fresh folder and read from there, for plans that need them repeatedly."""
+    path = new_state_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
