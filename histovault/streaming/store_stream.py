@@ -53,19 +53,23 @@ def _rows_path(root: str) -> str:
     return os.path.join(root, "rows")
 
 
+def staged_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The staging files at ``source``, a folder or a single file, as a stream."""
+    reader = spark.readStream.schema(staging_schema(table))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, source):
+        return reader.parquet(source)
+    parent, name = os.path.split(source.rstrip("/"))
+    return reader.option("pathGlobFilter", name).parquet(parent)
+
+
 def start_store_stream(spark: SparkSession, source: str, store: str, root: str, periods: list[Period],
                        checkpoint: str | None = None, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start a stream from staging files at ``source`` into the store kept under ``root``."""
     fs = FACT_STORES[store]
-    reader = spark.readStream.schema(staging_schema(fs.staging))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, source):
-        stream = reader.parquet(source)
-    else:
-        parent, name = os.path.split(source.rstrip("/"))
-        stream = reader.option("pathGlobFilter", name).parquet(parent)
+    stream = staged_stream(spark, source, fs.staging, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         df = batch
