@@ -32,8 +32,12 @@ from histovault.plans.vault_model import (DELTA_SATELLITES, DRIVING_LINKS, EVENT
                                           MIRROR_LINK_DDL, MIRROR_LINK_NAME, PERIOD_LINKS, SNAPSHOT_SATELLITES,
                                           SOURCE_STORE, VAULT_SOURCE, VAULT_TABLES, VERSIONS,
                                           mdm_user_user_key, reg_per_text, schema_of, text_key)
-from histovault.sources.staging import StagingFeeds
-from histovault.sources.store import PERIOD_COLUMN, STATE_COLUMN, StateStore
+from histovault.sources.staging import STAGING_TABLES, StagingFeeds, table_path
+from histovault.sources.store import PERIOD_COLUMN, STATE_COLUMN, StateStore, stored_bytes
+
+# Each history table has one bucket per so many staged bytes, within bounds: a join has a task per bucket.
+BUCKET_BYTES = 1 << 30
+MIN_BUCKETS, MAX_BUCKETS = 8, 20_000
 
 FIRST_YEAR = 2013
 LAST_YEAR = 2019
@@ -95,6 +99,7 @@ class LoadOptions:
     run_time: datetime | None = None
     parallelism: int = 8
     extra_tables: list[str] = field(default_factory=list)
+    buckets: int | None = None   # of history tables in a new state; by default as many as the staged data need
 
     @property
     def periods(self) -> list[Period]:
@@ -108,14 +113,18 @@ class YearlyLoad:
                  options: LoadOptions | None = None, feeds: StagingFeeds | None = None):
         self.spark = spark
         self.feeds = feeds or StagingFeeds(spark, staging_folder)
-        self.store = StateStore(spark, state_root, TABLE_DDL, VERSIONS)
         self.options = options or LoadOptions()
+        self.store = StateStore(spark, state_root, TABLE_DDL, VERSIONS, self.options.buckets or self._buckets_needed(staging_folder))
         self.run_time = self.options.run_time or datetime.now().replace(microsecond=0)
         self.all_periods = self.options.periods
 
     # ---------------------------------------------------------------------------------
     # helpers
     # ---------------------------------------------------------------------------------
+    def _buckets_needed(self, folder: str) -> int:
+        staged = stored_bytes(self.spark, [table_path(folder, name) for name in STAGING_TABLES])
+        return min(MAX_BUCKETS, max(MIN_BUCKETS, staged // BUCKET_BYTES))
+
     def _empty(self, ddl: str) -> DataFrame:
         return self.spark.createDataFrame([], schema_of(ddl))
 

@@ -13,16 +13,21 @@ start of a version; a history table is that set and all rows closed up to ``Y``.
 Nothing is overwritten while it is read, and every period can be redone from
 the partitions before it.
 
+History tables are bucketed by key: rows of a key are in files of the same number in
+every partition.  So the open set is found, and joined with a period's batch, where its
+rows lie; only the batch is shuffled.  ``<root>/buckets=<N>`` keeps the number of buckets.
+
 Nothing here deletes data other than a partition of the period being
 (re)written, which a load made itself.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PERIOD_COLUMN = "load_year"
@@ -30,6 +35,7 @@ STATE_COLUMN = "state"
 CLOSED = "closed"
 OPENED = "opened"
 COMPLETED = "completed_periods"
+BUCKETS = "buckets"
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -65,6 +71,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Size of files or folders; those that don't exist have none."""
+    found = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path) for path in paths]
+    systems = [path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) for path in found]
+    return sum(fs.getContentSummary(path).getLength() for fs, path in zip(systems, found) if fs.exists(path))
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def finished_writes(spark: SparkSession, path: str, name: str) -> list[int]:
     """Numbers N of the folders ``name=N`` under ``path`` that were written to the end."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{name}=*", "_SUCCESS"))
@@ -79,15 +97,23 @@ class StateStore:
     with a declared schema skip inference, and a table with no rows yet reads
     as empty.  ``versions`` maps history tables to the columns that tell their
     versions apart: the key, then the start time.  A table whose rows never
-    close has none.
+    close has none.  ``buckets`` is the number of buckets of a new root; an
+    existing one keeps its own.
+
+    Spark reads buckets through its catalog only, so the history tables are entered there, as external
+    tables named after the root.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str],
-                 versions: dict[str, list[str]] | None = None):
+                 versions: dict[str, list[str]] | None = None, buckets: int = 8):
         self.spark = spark
         self.root = root
         self.schemas = schemas
         self.versions = versions or {}
+        known = [int(d.split("=")[1]) for d in list_dirs(spark, root) if d.startswith(BUCKETS + "=")]
+        self.buckets = known[0] if known else buckets
+        if not known:
+            make_dir(spark, os.path.join(root, f"{BUCKETS}={buckets}"))
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -115,7 +141,13 @@ class StateStore:
 
         The period's directory exists afterwards even when nothing changed.
         """
-        changes.write.mode("overwrite").partitionBy(STATE_COLUMN).parquet(self.partition_path(table, year))
+        path, writer = self.partition_path(table, year), changes.write.mode("overwrite").partitionBy(STATE_COLUMN)
+        if not self.versions[table]:
+            return writer.parquet(path)
+        # Spark writes buckets only into tables; dropping an external one leaves its files.
+        name = f"histovault_{uuid.uuid4().hex}"
+        writer.bucketBy(self.buckets, *self.versions[table][:-1]).option("path", path).saveAsTable(name, format="parquet")
+        self.spark.sql(f"DROP TABLE {name}")
 
     # -- reading -----------------------------------------------------------------------
     def _read(self, table: str, first: int | None = None, last: int | None = None) -> DataFrame:
@@ -141,14 +173,24 @@ class StateStore:
             return F.lit(True)
         return (F.col(STATE_COLUMN) == OPENED) | (F.year(version[-1]) >= F.col(PERIOD_COLUMN))
 
+    def _bucketed(self, table: str) -> DataFrame:
+        """All stored rows of a history table, read by bucket."""
+        name = f"histovault_{hashlib.md5(self.root.encode()).hexdigest()}_{table}"
+        self.spark.sql(f"""CREATE TABLE IF NOT EXISTS {name} ({self.schemas[table]}, {PERIOD_COLUMN} int, {STATE_COLUMN} string)
+            USING parquet PARTITIONED BY ({PERIOD_COLUMN}, {STATE_COLUMN})
+            CLUSTERED BY ({", ".join(self.versions[table][:-1])}) INTO {self.buckets} BUCKETS LOCATION '{self.path(table)}'""")
+        self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        return self.spark.table(name)
+
     def open_rows(self, table: str, year: int) -> DataFrame:
         """Open set of a history table after period ``year``."""
-        rows, version = self._read(table, last=year), self.versions[table]
-        opened = rows.where(F.col(STATE_COLUMN) == OPENED).drop(PERIOD_COLUMN, STATE_COLUMN)
-        if not version:
-            return opened
-        ended = rows.where(~self._added(table)).select(*version)
-        return opened.join(ended, version, "left_anti").select(*opened.columns)
+        version = self.versions[table]
+        if not version or not any(y <= year for y in self.years_written(table)):
+            return self._read(table, last=year).where(F.col(STATE_COLUMN) == OPENED).drop(PERIOD_COLUMN, STATE_COLUMN)
+        # A window over the version needs no shuffle, as its rows share a bucket.
+        ended = F.max(~self._added(table)).over(Window.partitionBy(*version))
+        rows = self._bucketed(table).where(F.col(PERIOD_COLUMN) <= year).withColumn("_ended", ended)
+        return rows.where((F.col(STATE_COLUMN) == OPENED) & ~F.col("_ended")).drop(PERIOD_COLUMN, STATE_COLUMN, "_ended")
 
     def closed_rows(self, table: str, last: int, first: int | None = None) -> DataFrame:
         rows = self._read(table, first, last).where(F.col(STATE_COLUMN) == CLOSED)
