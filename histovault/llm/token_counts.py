@@ -35,7 +35,7 @@ def model_file(path: str | None = None) -> bytes:
 
 def normalised(text: Column) -> Column:
     """The text as the tokenizer tells it apart: null is empty, and its mark for a space is a space."""
-    return F.translate(F.coalesce(text, F.lit("")), "▁", " ")
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("▁"), F.lit(" "))
 
 
 @lru_cache(maxsize=1)
