@@ -1,8 +1,8 @@
 """Token sequences in a keyed random order, as shards of fixed-stride records.
 
 Texts become token ids, cut into sequences of equal length.  A Feistel network, walked until it lands
-inside the range, maps the sequences' numbers one to one onto slots: no table of the order is needed,
-and the key alone repeats it.  A shard holds a range of slots, one record each, so that a reader finds
+inside the range, maps the sequences' numbers one to one onto slots: no table of the order is needed.
+The key repeats it for sequences that are numbered alike.  A shard holds a range of slots, one record each, so that a reader finds
 any slot by its offset and resumes where it stopped.
 """
 
@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,8 @@ CACHED_WORDS = 300_000
 FEISTEL_ROUNDS = 4
 SEQUENCE_TOKENS = 512
 SHARD_RECORDS = 16_384
+#: What a record says about its ids, and how many characters each takes.
+ORIGIN = {"doc_id": 20, "piece": 10, "n_tokens": 5}
 
 
 class WordTokens(dict):
@@ -62,15 +63,23 @@ class WordTokens(dict):
 
 def load_encoding(path: str) -> tiktoken.Encoding:
     """Encoding from a rank file: a base64 token and its id per line."""
+    return encoding_of(read_ranks(path))
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    import tiktoken
+
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _sequences(ranks: dict[bytes, int], length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        tokens, end = WordTokens(encoding), np.array([len(ranks)], dtype="<u2").tobytes()
+        tokens, end = WordTokens(encoding_of(ranks)), np.array([len(ranks)], dtype="<u2").tobytes()
         for batch in batches:
             for part in text_slices(batch, "text"):
                 encoded = [tokens.encode(text or "") + end for text in part.column("text").to_pylist()]
@@ -131,49 +140,54 @@ def in_training_order(sequences: DataFrame, key: int, shard_records: int = SHARD
 
 
 def write_records(ordered: DataFrame, folder: str, length: int = SEQUENCE_TOKENS) -> None:
-    """Write each shard as a file of records: ``length`` ids, filled up with zeros, and a line break.
+    """Write each shard as a file of records: ``length`` ids, filled up with zeros, what they are, and a line break.
 
-    The record of a slot starts at ``(slot - first slot of the shard) * (2 * length + 1)``.
+    The columns of ORIGIN follow the ids as text of fixed width, a null as spaces.  The record of a slot
+    starts at ``(slot - first slot of the shard) * record_bytes(length)``.
     """
-    record = F.rpad("tokens", 2 * length, F.lit(b"\0")).cast("string")
+    ordered = ordered.withColumn("n_tokens", (F.octet_length("tokens") / 2).cast("int"))
+    origin = [F.lpad(F.coalesce(F.col(c).cast("string"), F.lit("")), width, " ") for c, width in ORIGIN.items()]
+    record = F.concat(F.rpad("tokens", 2 * length, F.lit(b"\0")).cast("string"), *origin)
     ordered.select("shard", record.alias("record")).write.partitionBy("shard").text(folder)
 
 
-def read_records(index: DataFrame, folder: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``tokens`` to ``index`` (shard, slot, doc_id, piece, n_tokens) from the record files in ``folder``.
+def record_bytes(length: int = SEQUENCE_TOKENS) -> int:
+    return 2 * length + sum(ORIGIN.values()) + 1
 
-    ``index`` must list every slot.
-    """
-    files = index.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    files = files.select(F.regexp_extract("path", r"shard=(\d+)/[^/]*$", 1).cast("int").alias("shard"), "content")
-    entries = index.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("slot", "doc_id", "piece", "n_tokens"))).alias("entries"))
+
+def read_records(spark: SparkSession, folder: str, length: int = SEQUENCE_TOKENS, shard_records: int = SHARD_RECORDS) -> DataFrame:
+    """All records in ``folder``: (shard, slot, doc_id, piece, n_tokens, tokens)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(folder)
+    files = files.where("length > 0").select(F.regexp_extract("path", r"shard=(\d+)/[^/]*$", 1).cast("int").alias("shard"), "length", "content")
+    stride = record_bytes(length)
 
     def records(content: Column) -> Column:
-        def record(entry: Column, at: Column) -> Column:
-            tokens = F.substring(content, at * (2 * length + 1) + 1, 2 * entry["n_tokens"])
-            return F.struct(*(entry[c].alias(c) for c in ("slot", "doc_id", "piece", "n_tokens")), tokens.alias("tokens"))
+        def record(at: Column) -> Column:
+            ends = np.cumsum([2 * length, *ORIGIN.values()]).tolist()
+            texts = (F.trim(F.substring(content, at * stride + end + 1, width).cast("string")) for end, width in zip(ends, ORIGIN.values()))
+            doc_id, piece, n_tokens = (F.nullif(text, F.lit("")) for text in texts)
+            tokens = F.substring(content, at * stride + 1, 2 * n_tokens.cast("int"))
+            slot = F.col("shard").cast("long") * shard_records + at
+            return F.struct(slot.alias("slot"), doc_id.cast("long").alias("doc_id"), piece.cast("int").alias("piece"), n_tokens.cast("int").alias("n_tokens"), tokens.alias("tokens"))
 
-        return F.transform("entries", record)
+        return F.transform(F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1), record)
 
     # As the element of an array, a file's content is copied once rather than for every record.
-    return files.join(entries, "shard").select("shard", F.inline(F.transform(F.array("content"), records)[0]))
+    return files.select("shard", F.inline(F.transform(F.array("content"), records)[0]))
 
 
 def ordered_documents(docs: DataFrame, ranks_path: str, key: int = 20_240_601, folder: str | None = None) -> DataFrame:
     """Write all documents' token sequences in training order as record files, and read them back.
 
     The files go to ``folder``/records, by default in a new folder beside other stored results.  Rows are
-    (shard, slot, doc_id, piece, n_tokens, tokens), the tokens as the files hold them.
+    (shard, slot, doc_id, piece, n_tokens, tokens), as the files hold them.
     """
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     spark = docs.sparkSession
     folder = folder or f"{shared_folder(spark)}/training-order-{os.urandom(8).hex()}"
-    sequences = token_sequences(docs, ranks).withColumn("n_tokens", (F.octet_length("tokens") / 2).cast("int"))
+    sequences = token_sequences(docs, read_ranks(ranks_path))
     sequences.withColumn("at", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/sequences")
-    stored = spark.read.parquet(f"{folder}/sequences")
-    write_records(in_training_order(stored.select("tokens", "at"), key), f"{folder}/records")
-    return read_records(in_training_order(stored.drop("tokens"), key), f"{folder}/records")
+    write_records(in_training_order(spark.read.parquet(f"{folder}/sequences"), key), f"{folder}/records")
+    return read_records(spark, f"{folder}/records")
 
 
 def document_training_order(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from histovault.llm.chat import conversation_digests, format_conversations, pars
 from histovault.llm.mixing import mix_sources, schedule, turns_of
 from histovault.llm.sharding import difference, sharded_documents
 from histovault.llm.topk import top_k, usable
-from histovault.llm.training_order import WordTokens, in_training_order, load_encoding, ordered_documents, permuted, token_sequences, write_records
+from histovault.llm.training_order import WordTokens, in_training_order, load_encoding, ordered_documents, permuted, record_bytes, token_sequences, write_records
 
 
 def test_differencing_keeps_every_load():
@@ -105,7 +105,8 @@ def test_records_give_the_texts_back(spark, tmp_path):
     for shard in (tmp_path / "shards").glob("shard=*"):
         data = b"".join(f.read_bytes() for f in sorted(shard.glob("part-*")))
         first = int(shard.name.split("=")[1]) * 100
-        records |= {first + i: data[17 * i : 17 * i + 16] for i in range(len(data) // 17)}
+        stride = record_bytes(8)
+        records |= {first + i: data[stride * i : stride * i + 16] for i in range(len(data) // stride)}
     rows = ordered.collect()
     assert sorted(records) == list(range(len(rows)))
     back = {}
@@ -119,15 +120,18 @@ def test_ordered_documents_are_written_as_records(spark, tmp_path):
     docs = spark.range(17000).selectExpr("id as doc_id", "if(id % 100 = 0, repeat(id || '\n', 200), string(id)) as text")
     rows = ordered_documents(docs, str(tmp_path / "ranks"), folder=str(tmp_path / "out")).collect()
     files = {int(f.parent.name.split("=")[1]): f.read_bytes() for f in (tmp_path / "out/records").glob("shard=*/part-*")}
-    assert sorted(files) == [0, 1] and sum(map(len, files.values())) == 1025 * len(rows)
+    assert sorted(files) == [0, 1] and sum(map(len, files.values())) == record_bytes() * len(rows)
     assert sorted(r["slot"] for r in rows) == list(range(len(rows)))
     back = {}
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
-        at = 1025 * (r["slot"] - 16384 * r["shard"])
+        at = record_bytes() * (r["slot"] - 16384 * r["shard"])
         assert files[r["shard"]][at : at + 1024] == bytes(r["tokens"]).ljust(1024, b"\0") and len(r["tokens"]) == 2 * r["n_tokens"]
         back[r["doc_id"]] = back.get(r["doc_id"], b"") + bytes(r["tokens"])
     assert all(bytes(np.frombuffer(back[r["doc_id"]], "<u2")[:-1].astype(np.uint8)).decode() == r["text"] for r in docs.collect())
     assert ordered_documents(docs.limit(0), str(tmp_path / "ranks")).count() == 0
+    odd = spark.createDataFrame([(None, "a"), (-5, None), (-(2**63), "b" * 600)], "doc_id long, text string")
+    found = ordered_documents(odd, str(tmp_path / "ranks")).collect()
+    assert sorted((str(r["doc_id"]), r["piece"], r["n_tokens"]) for r in found) == [("-5", 0, 1), (str(-(2**63)), 0, 512), (str(-(2**63)), 1, 89), ("None", 0, 2)]
 
 
 def test_top_k_matches_brute_force(spark):
