@@ -36,11 +36,11 @@ def unescape(text: Column) -> Column:
 
 
 def _escape_role(role: Column) -> Column:
-    return F.replace(F.replace(role, F.lit("&"), F.lit("&amp;")), F.lit("|"), F.lit("&bar;"))
+    return F.replace(F.replace(F.replace(role, F.lit("&"), F.lit("&amp;")), F.lit("|"), F.lit("&bar;")), F.lit("<"), F.lit("&lt;"))
 
 
 def _unescape_role(role: Column) -> Column:
-    return F.replace(F.replace(role, F.lit("&bar;"), F.lit("|")), F.lit("&amp;"), F.lit("&"))
+    return F.replace(F.replace(F.replace(role, F.lit("&lt;"), F.lit("<")), F.lit("&bar;"), F.lit("|")), F.lit("&amp;"), F.lit("&"))
 
 
 def _first_misplaced(roles: Column, template: ChatTemplate) -> Column:

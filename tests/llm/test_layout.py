@@ -156,11 +156,11 @@ def test_top_k_matches_brute_force(spark):
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's own marks.
     texts = ["<|end|>", r"<\|user|> \ </turn>", "", None, "plain <| text <\\\\|"]
-    rows = [(1, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(texts)] + [(2, None, None, "x"), (2, None, None, "x"), (3, 0, "a|>b&bar;", "y")]
+    rows = [(1, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(texts)] + [(2, None, None, "x"), (2, None, None, "x"), (3, 0, "a|>b&bar;&lt;<", "y")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     out = {r["conv_id"]: r for r in format_conversations(turns).withColumn("turns", parse_turns(F.col("formatted"))).collect()}
     assert [(t["role"], t["text"]) for t in out[1]["turns"]] == [(("user", "assistant")[i % 2], t or "") for i, t in enumerate(texts)]
-    assert [t["role"] for t in out[3]["turns"]] == ["a|>b&bar;"] and len(out[2]["turns"]) == 2
+    assert [t["role"] for t in out[3]["turns"]] == ["a|>b&bar;&lt;<"] and len(out[2]["turns"]) == 2
     assert (out[1]["misplaced_turn"], out[2]["misplaced_turn"]) == (5, 0)
     assert {r["conv_id"]: r["loss_chars"] for r in conversation_digests(turns).collect()} == {1: len(texts[1]), 2: 0, 3: 0}
     assert conversation_digests(turns.limit(0)).count() == 0
