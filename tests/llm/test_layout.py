@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from histovault.llm.chat import conversation_digests, format_conversations, parse_turns
 from histovault.llm.mixing import mix_sources, schedule, turns_of
 from histovault.llm.sharding import difference, sharded_documents
-from histovault.llm.topk import top_k, usable
+from histovault.llm.topk import post, search_block, top_k, usable
 from histovault.llm.training_order import WordTokens, in_training_order, load_encoding, ordered_documents, permuted, record_bytes, token_sequences, write_records
 
 
@@ -150,7 +150,26 @@ def test_top_k_matches_brute_force(spark):
     repeated = spark.createDataFrame([(1, [1, 0]), (1, [1, 0]), (2, [3, 0]), (None, [9, 9])], rows.schema)
     assert sorted(map(tuple, top_k(repeated, repeated, 4).collect())) == [(1, 1, 2, 3), (2, 1, 1, 3), (2, 2, 1, 3)]
     odd = spark.createDataFrame([([1.0],), (None,), ([],), ([None],), ([float("nan")],), ([float("inf")],)], "v array<double>")
-    assert [r[0] for r in odd.select(usable(F.col("v"))).collect()] == [True] + [False] * 5
+    assert [r[0] for r in odd.select(usable(F.col("v"))).collect()] == [True, False, True, False, False, False]
+    empty = spark.createDataFrame([(1, []), (2, []), (3, [-1])], rows.schema)
+    assert sorted(map(tuple, top_k(empty, empty, 1).collect())) == [(1, 1, 2, 0), (2, 1, 1, 0), (3, 1, 1, 0)]
+
+
+def test_search_stops_once_the_best_are_proven():
+    rng = np.random.default_rng(7)
+    vectors = rng.integers(-3, 4, (500, 16))
+    vectors[:6] = rng.integers(400, 500, (6, 16))
+    index, ids = post(vectors), np.arange(500)
+    found, read = search_block(ids[:1], vectors[:1], ids, vectors, index, 2)
+    scores = vectors @ vectors[0]
+    assert [f[1] for f in found] == sorted(range(1, 500), key=lambda i: (-scores[i], i))[:2]
+    assert read < len(index.ends)
+
+
+def test_search_among_equal_vectors():
+    ids, vectors = np.arange(4096), np.full((4096, 64), 7)
+    found, _ = search_block(ids[:2048], vectors[:2048], ids, vectors, post(vectors), 3)
+    assert found[:3] == [(0, 1, 3136), (0, 2, 3136), (0, 3, 3136)] and found[-1] == (2047, 2, 3136) and len(found) == 3 * 2048
 
 
 def test_chat_round_trip(spark):
