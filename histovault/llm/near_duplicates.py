@@ -32,8 +32,8 @@ RETAINED = 48
 LIST_NODES = 50
 #: Rare values under which a node is listed; common ones under which it is where rare ones are few.
 RARE_KEYS, COMMON_KEYS = 16, 8
-#: Shingles in a block of nodes.
-BLOCK_SHINGLES = 300_000
+#: Shingles and nodes in a block, about; two blocks are compared by a table of nodes times nodes.
+BLOCK_SHINGLES, BLOCK_NODES = 300_000, 2_000
 #: A sketch this far below the threshold (in similarity) rules a pair out: five standard deviations.
 SKETCH_MARGIN = 0.28
 
@@ -184,7 +184,7 @@ def _link_blocks(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 def _blockwise_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between ``members`` (value, node, n_shingles) of each list, as spanning forests."""
-    blocks = members.groupBy("value").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n")).filter(F.col("n") > 1)
+    blocks = members.groupBy("value").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_NODES)).cast("int").alias("blocks"), F.count("*").alias("n")).filter(F.col("n") > 1)
     placed = members.join(blocks, "value").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = placed.select("value", "node", "block", other.alias("other"))

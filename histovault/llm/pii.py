@@ -87,10 +87,8 @@ def _shape(word: str) -> list[bool]:
 
 
 def build_graph(texts: list[str], found: list[list[tuple[int, int, int]]]) -> Graph:
-    features, labels, spans, chain, skips = [], [], [], [], []
+    features, labels, spans, chain, skips = bytearray(), [], [], [], []
     for document, (text, known) in enumerate(zip(texts, found)):
-        if not known:
-            continue  # no word to agree with
         by_start = sorted((start, end, kind + 1) for kind, start, end in known)
         last_end, at, seen, number = -1, 0, {}, 0
         for number, m in enumerate(WORD.finditer(text)):
@@ -104,7 +102,7 @@ def build_graph(texts: list[str], found: list[list[tuple[int, int, int]]]) -> Gr
             core = word.strip(".,;:!?\"'<>[]{}")
             start = m.start() + word.find(core)
             spans.append((document, start, start + len(core)))
-            features.append(_shape(core))
+            features += bytes(_shape(core))
             if last_end == number - 1 and number:
                 chain.append((me - 1, me))
             last_end = number
@@ -114,7 +112,7 @@ def build_graph(texts: list[str], found: list[list[tuple[int, int, int]]]) -> Gr
                 skips.append((seen[key], me))
             seen[key] = me
     pairs = [np.array(x, dtype=np.int64).reshape(-1, 2) for x in (chain, skips)]
-    return Graph(np.array(features, dtype=float).reshape(-1, N_FEATURES), np.array(labels, dtype=np.int64), spans, *pairs)
+    return Graph(np.frombuffer(features, np.uint8).reshape(-1, N_FEATURES), np.array(labels, dtype=np.int64), spans, *pairs)
 
 
 @dataclass
@@ -148,24 +146,23 @@ def train_field(rows: np.ndarray, counts: np.ndarray) -> Field:
 def label_words(graph: Graph, field: Field) -> np.ndarray:
     """Label probabilities of all words after loopy message passing."""
     own = graph.features @ field.own
-    links = np.concatenate([graph.chain, graph.skips])
-    potentials = np.concatenate([np.broadcast_to(p, (len(e), *p.shape)) for p, e in ((field.chain, graph.chain), (field.skip, graph.skips))])
-    source = np.concatenate([links[:, 0], links[:, 1]])
-    target = np.concatenate([links[:, 1], links[:, 0]])
-    potentials = np.concatenate([potentials, potentials.transpose(0, 2, 1)])  # source label, target label
-    messages = np.zeros((len(source), own.shape[1]))
-    back = np.roll(np.arange(len(source)), len(links))
+    # Messages along each kind of link, one way and back; none needs more than a row of labels.
+    ways = [(links[:, a], links[:, b], np.exp(table)) for links, potentials in ((graph.chain, field.chain), (graph.skips, field.skip)) for a, b, table in ((0, 1, potentials), (1, 0, potentials.T))]
+    messages = [np.zeros((len(source), own.shape[1])) for source, _, _ in ways]
 
     def beliefs() -> np.ndarray:
         total = own.copy()
-        np.add.at(total, target, messages)
+        for (_, target, _), message in zip(ways, messages):
+            np.add.at(total, target, message)
         return total
 
-    for _ in range(PASSES if len(links) else 0):
-        sent = (beliefs()[source] - messages[back])[:, :, None] + potentials
-        top = sent.max(1)
-        new = top + np.log(np.exp(sent - top[:, None, :]).sum(1))
-        messages = (messages + new - new.max(1, keepdims=True)) / 2
+    for _ in range(PASSES if len(graph.chain) + len(graph.skips) else 0):
+        total, sent = beliefs(), []
+        for way, (source, _, table) in enumerate(ways):
+            known = total[source] - messages[way ^ 1]  # all that the source knows from elsewhere
+            new = np.log(np.exp(known - known.max(1, keepdims=True)) @ table)
+            sent.append((messages[way] + new - new.max(1, keepdims=True)) / 2)
+        messages = sent
     total = beliefs()
     p = np.exp(total - total.max(1, keepdims=True))
     return p / p.sum(1, keepdims=True)

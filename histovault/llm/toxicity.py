@@ -102,23 +102,23 @@ def best_segments(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring runs (start, end, score), left to right, in linear time."""
-    held: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    held: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum after, last earlier run with a lower sum before
     total = 0.0
     for i in range(len(scores)):
         before, total = total, total + float(scores[i])
         if scores[i] <= 0:
             continue
-        start, left = i, before
-        while held:
-            j = len(held) - 1
+        start, left, j = i, before, len(held) - 1
+        while True:
             while j >= 0 and held[j][2] >= left:
-                j -= 1
+                j = held[j][4]  # no run between has a lower sum before
             if j < 0 or held[j][3] >= total:
                 break
-            start, left = held[j][0], held[j][2]
+            start, _, left, _, lower = held[j]
             del held[j:]
-        held.append((start, i + 1, left, total))
-    return [(start, end, after - before) for start, end, before, after in held]
+            j = lower
+        held.append((start, i + 1, left, total, j))
+    return [(start, end, after - before) for start, end, before, after, _ in held]
 
 
 def _evidence(best: np.ndarray, lengths: np.ndarray, model: ToxicityModel) -> np.ndarray:

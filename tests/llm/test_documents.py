@@ -1,6 +1,7 @@
 """Document operators against brute-force versions, on small texts made up for the tests."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from histovault.llm.components import connected_components
 from histovault.llm.decontamination import contaminated_documents, find_benchmark_text
 from histovault.llm.near_duplicates import Similarity, near_duplicate_groups
-from histovault.llm.pii import find_personal_data, scan_personal_data
+from histovault.llm.pii import N_FEATURES, Field, build_graph, find_personal_data, label_words, scan_personal_data
 from histovault.llm.secrets import find_credentials, scan_secrets
 from histovault.llm.toxicity import maximal_segments, toxic_documents
 
@@ -113,6 +114,36 @@ def test_personal_data_and_a_repeated_number(spark):
     assert [r["spans"] for r in last[300:322]] == [""] * 22
 
 
+def test_field_reads_texts_without_a_pattern_match(spark):
+    # All personal data is made up for the test.
+    texts = [f"call +1 (202) 555-{n:04} or mail u{n}@x.org" for n in range(300)] + ["room 12 has 7 seats"] * 20 + ["call (202) 555-9999 now"]
+    last = scan_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert (last[-1]["n_phone"], last[-1]["spans"]) == (0, "phone:5:19") and last[-2]["spans"] == ""
+
+
+def test_a_long_text_of_numbers_takes_little_memory():
+    text = "mail a@b.org " + "4711 " * 100_000
+    field = Field(np.zeros((N_FEATURES, 5)), np.eye(5), np.eye(5))
+    graph = build_graph([text], [find_personal_data(text)])
+    tracemalloc.start()
+    found = label_words(graph, field)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 100_001 and most < 1000 * len(found)
+
+
+def test_many_short_near_copies_are_linked(spark):
+    texts = [f"posted by admin on the old board at noon x{n}" for n in range(20_000)]
+    found = near_duplicate_groups(documents(spark, texts), Similarity(3, 60))
+    assert found.filter("component_id != 0").count() == 0
+
+
+def test_a_million_words_are_cut_in_linear_time():
+    scores = np.concatenate([np.tile([1.0, -2.0], 250_000), np.tile([2.0, -1.0], 250_000)])
+    found = maximal_segments(scores)
+    assert len(found) == 250_001 and found[-1] == (500_000, 999_999, 250_001)
+
+
 def test_maximal_segments():
     assert maximal_segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
 
