@@ -44,3 +44,10 @@ def test_only_the_batch_is_shuffled(spark, store):
     batch = spark.range(100).selectExpr("id k", "if(id % 2 = 0, 'a', 'b') part")
     plan = batch.hint("merge").join(opened, ["k", "part"], "left")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_reading_a_period_leaves_later_ones_alone(spark, store):
+    """They may be written again at the same time, so that their folders come and go."""
+    assert store.open_rows("links", 2013).count() == 15
+    looked_up = {r["partition"].split("/")[0] for r in spark.sql(f"SHOW PARTITIONS {store.catalog_name('links')}").collect()}
+    assert looked_up == {"load_year=2013"}
