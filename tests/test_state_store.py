@@ -2,7 +2,10 @@
 
 import pytest
 
+from histovault.functions.periods import Period
+from histovault.plans.yearly_load import YearlyLoad
 from histovault.sources.store import StateStore
+from staging_builder import ts, write_staging
 
 ROWS = "k long, part string, who string, eff_dt timestamp_ntz, exp_dt timestamp_ntz"
 
@@ -51,3 +54,15 @@ def test_reading_a_period_leaves_later_ones_alone(spark, store):
     assert store.open_rows("links", 2013).count() == 15
     looked_up = {r["partition"].split("/")[0] for r in spark.sql(f"SHOW PARTITIONS {store.catalog_name('links')}").collect()}
     assert looked_up == {"load_year=2013"}
+
+
+def test_usage_records_are_loaded_where_they_lie(spark, tmp_path, monkeypatch):
+    """Their keys never come twice, so nothing needs grouping or matching."""
+    folder = write_staging(str(tmp_path / "feeds"), stg_traffic=[dict(user_id=1, timestamp=ts("2013-02-01"))])
+    load, plans = YearlyLoad(spark, folder, str(tmp_path / "state")), []
+    load.load_fact_store("ods_traffic", Period(2013))
+    for write in ("write_history", "write_partition"):
+        monkeypatch.setattr(load.store, write, lambda rows, *_: plans.append((rows.count(), rows._jdf.queryExecution().executedPlan().toString())))
+    for table in ("dds_sat_traffic_prop", "dds_link_traffic_users", "dds_hub_traffic"):
+        load.load_vault_table(table, Period(2013))
+    assert [n for n, _ in plans] == [1, 1, 1] and not any("Exchange" in plan for _, plan in plans)
