@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from histovault.llm.decontamination import contaminated_documents
-from histovault.llm.mixing import mix_sources, mixed_documents
+from histovault.llm.mixing import mixed_documents
 from histovault.llm.near_duplicates import near_duplicate_groups
 from histovault.llm.sharding import SHARDS, deal_to_shards, document_keys
 from histovault.llm.tables import read_table, settled, shared_folder, small
 from histovault.llm.toxicity import toxic_documents
 
+#: Where the mix puts a document; sharding follows it.
+TURN = "turn"
 #: What the last stage adds to each document.
 PLACE = ["size", "text_crc32", "shard", "slot"]
 
@@ -65,26 +67,29 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, stored in an order in which the sources keep their target weights."""
-    turns = settled(mixed_documents(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.min("turn").alias("mixed_turn")))
-    mixed = docs.join(small(turns), docs["doc_id"].eqNullSafe(turns["mixed_id"]))
-    return mixed.orderBy(turns["mixed_turn"], turns["mixed_id"]).select(*(docs[c] for c in docs.columns))
+    """All documents with their ``turn``, stored in that order, in which the sources keep their target weights.
+
+    A column of that name which the documents have already is replaced.
+    """
+    docs = docs.drop(TURN)
+    turns = settled(mixed_documents(_identified(docs)).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.min("turn").alias("mixed_turn")))
+    mixed = docs.join(small(turns), _identity() == turns["mixed_id"])
+    return mixed.orderBy(turns["mixed_turn"], turns["mixed_id"]).select(*(docs[c] for c in docs.columns), turns["mixed_turn"].alias(TURN))
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their shard and slot, in that order; shards are equal in bytes, and the sources are mixed within each.
+    """The documents with their shard and slot, in that order; shards are equal in bytes, and each keeps the order of the mix.
 
-    Only keys go through mixing and dealing.  Documents find their place again by a hash of id and text; of
-    rows that repeat both, the first takes the first place and so on, as any of them fits any.  The columns of
-    PLACE are added; the documents' own of these names are replaced.
+    Documents without a ``turn`` are mixed first.  Only keys go through dealing.  Documents find their place
+    again by a hash of id and text; of rows that repeat both, the first takes the first place and so on, as any
+    of them fits any.  The columns of PLACE are added; the documents' own of these names are replaced.
     """
+    if TURN not in docs.columns:
+        docs = mix_to_weights(spark, docs, folder)
     row = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
     copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    keys = document_keys(docs.withColumn("_row", row), "source", "_row").withColumn("_copy", copy)
-    keys = settled(keys.withColumn("number", F.monotonically_increasing_id()))
-    turns = mix_sources(keys.select(F.col("number").alias("doc_id"), "source", "size"), F.col("source"), F.col("size"))
-    mixed = keys.join(turns.select(F.col("doc_id").alias("number"), "turn"), "number")
-    places = deal_to_shards(mixed, SHARDS, F.col("size"), F.col("text_hash"), F.col("turn")).select("_row", "_copy", *PLACE)
+    keys = document_keys(docs.withColumn("_row", row), TURN, "_row").withColumn("_copy", copy)
+    places = deal_to_shards(keys, SHARDS, F.col("size"), F.col("text_hash"), F.col(TURN)).select("_row", "_copy", *PLACE)
     placed = docs.drop(*PLACE).withColumn("_row", row).withColumn("_copy", copy).join(places, ["_row", "_copy"]).drop("_row", "_copy")
     return placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 

@@ -42,4 +42,12 @@ def test_documents_without_an_id_are_judged_one_by_one(spark, tmp_path):
 def test_mixing_takes_documents_with_its_own_column_names(spark, tmp_path):
     docs = spark.createDataFrame([(i, f"text {i}", "web", i, "x") for i in range(9)], "doc_id long, text string, source string, mixed_turn int, mixed_id string")
     mixed = mix_to_weights(spark, docs, str(tmp_path))
-    assert mixed.columns == docs.columns and sorted(r["mixed_turn"] for r in mixed.collect()) == list(range(9))
+    assert mixed.columns == [*docs.columns, "turn"] and sorted(r["mixed_turn"] for r in mixed.collect()) == list(range(9))
+
+
+def test_shards_follow_the_order_of_the_mix(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}", "web", (i * 37) % 400) for i in range(400)], "doc_id long, text string, source string, turn long")
+    shards = {}
+    for r in sorted(shard(spark, docs, str(tmp_path)).collect(), key=lambda r: r["slot"]):
+        shards.setdefault(r["shard"], []).append(r["turn"])
+    assert len(shards) == 40 and all(turns == sorted(turns) for turns in shards.values())
