@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 from functools import reduce
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,6 +140,13 @@ def files_by_year(spark: SparkSession, store: str, root: str) -> DataFrame:
         F.count_distinct("file").alias("files"), F.count("*").alias("row_count"))
 
 
+def file_number(pieces: dict[int, int], keys: list[str]) -> Column:
+    """The file of a row, where each load year has so many; numbered through, so that a task writes only one."""
+    first = dict(zip(pieces, accumulate(pieces.values(), initial=0)))
+    first_of, number_of = (F.create_map(*[F.lit(x) for pair in by_year.items() for x in pair])[F.col(PERIOD_COLUMN)] for by_year in (first, pieces))
+    return (first_of + F.pmod(F.xxhash64(*keys), number_of)).cast("int")
+
+
 def compact_store(spark: SparkSession, store: str, root: str) -> None:
     """Fold the batches since the last compaction into one file set for each load year they touch.
 
@@ -150,11 +158,10 @@ def compact_store(spark: SparkSession, store: str, root: str) -> None:
         return
     # One row a year: no more files than there were, and none much larger than FILE_ROWS.
     pieces = {r[PERIOD_COLUMN]: min(r["files"], ceil(r["row_count"] / FILE_ROWS)) for r in files_by_year(spark, store, root).collect()}
-    in_year: Column = F.create_map(*[F.lit(x) for pair in pieces.items() for x in pair])[F.year("tech_dt")]
     version = stored.manifest + 1
     _, changed = stored.rows()
-    changed = changed.withColumn(PERIOD_COLUMN, F.year("tech_dt")).withColumn("piece", F.pmod(F.xxhash64(*FACT_STORES[store].keys), in_year))
-    (changed.repartition(sum(pieces.values()), PERIOD_COLUMN, "piece").drop("piece").write.mode("overwrite")
+    changed = changed.withColumn(PERIOD_COLUMN, F.year("tech_dt"))
+    (changed.repartitionById(sum(pieces.values()), file_number(pieces, FACT_STORES[store].keys)).write.mode("overwrite")
      .partitionBy(PERIOD_COLUMN).parquet(os.path.join(root, "compacted", f"{VERSION_COLUMN}={version}")))
     years = {**stored.years, **dict.fromkeys(stored.touched, version)}
     manifest = spark.createDataFrame([(max(stored.batches), y, v) for y, v in sorted(years.items())],

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from histovault.plans.tables import fact_store
 from histovault.plans.yearly_load import LoadOptions
-from histovault.streaming.store_stream import start_store_stream, stream_store
+from histovault.streaming.store_stream import file_number, start_store_stream, stream_store
 
 
 def _split_by_arrival(src: str, out_dir: str, parts: int) -> list[str]:
@@ -39,3 +39,11 @@ def test_stream_with_restart_equals_batch_store(spark, data_dir, tmp_path):
     got = Counter(tuple(r) for r in stream_store(spark, "ods_payment", root).collect())
     expected = Counter(tuple(r) for r in fact_store(spark, folder, "ods_payment").collect())
     assert got == expected
+
+
+def test_compaction_gives_every_file_a_task_of_its_own(spark):
+    """Files that share a task are sorted there together, which takes memory for all of them."""
+    files = {2013: 3, 2014: 1, 2016: 2}
+    rows = spark.range(600).selectExpr("id k", "element_at(array(2013, 2014, 2016), int(id % 3) + 1) load_year")
+    dealt = rows.repartitionById(sum(files.values()), file_number(files, ["k"])).selectExpr("load_year", "spark_partition_id() task").distinct()
+    assert sorted((r["load_year"], r["task"]) for r in dealt.collect()) == [(2013, 0), (2013, 1), (2013, 2), (2014, 3), (2016, 4), (2016, 5)]
