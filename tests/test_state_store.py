@@ -66,3 +66,25 @@ def test_usage_records_are_loaded_where_they_lie(spark, tmp_path, monkeypatch):
     for table in ("dds_sat_traffic_prop", "dds_link_traffic_users", "dds_hub_traffic"):
         load.load_vault_table(table, Period(2013))
     assert [n for n, _ in plans] == [1, 1, 1] and not any("Exchange" in plan for _, plan in plans)
+
+
+def test_a_period_is_shuffled_once_for_events_and_never_for_bills(spark, tmp_path, monkeypatch):
+    """Bills are stored by key, as is what they are matched with; devices are followed after one shuffle, busy ones after two."""
+    days = [ts(f"{year}-02-01") for year in (2013, 2014)]
+    folder = write_staging(str(tmp_path / "feeds"), stg_billing=[dict(user_id=1, created_at=day) for day in days],
+                           stg_traffic=[dict(user_id=1, timestamp=day) for day in days])
+    load, shuffles = YearlyLoad(spark, folder, str(tmp_path / "state")), {}
+    tables = ["dds_sat_billing_prop", "dds_link_billing_users", "dds_link_tariff_billing", "dds_sat_device", "dds_link_device_users"]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for year in (2013, 2014):
+            for store in ("ods_billing", "ods_traffic"):
+                load.load_fact_store(store, Period(year))
+            if year == 2014:
+                monkeypatch.setattr(load.store, "write_history", lambda rows, table, _: shuffles.update(
+                    {table: rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")}))
+            for table in tables:
+                load.load_vault_table(table, Period(year))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [shuffles[table] for table in tables] == [0, 0, 0, 2, 2]
