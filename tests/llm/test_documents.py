@@ -175,5 +175,5 @@ def test_stages_take_odd_and_empty_tables(spark, data_dir, name):
     stage = getattr(corpus_pipeline, name)
     out = stage(spark, odd, f"{data_dir}/odd")
     assert out.count() == (5 if name == "drop_near_duplicates" else 6)
-    assert name == "shard" or out.columns == odd.columns
+    assert name == "shard" or out.columns == odd.columns + ["turn"] * (name == "mix_to_weights")
     assert stage(spark, odd.limit(0), f"{data_dir}/odd").count() == 0
