@@ -29,6 +29,8 @@ CACHED_WORDS = 300_000
 FEISTEL_ROUNDS = 4
 SEQUENCE_TOKENS = 512
 SHARD_RECORDS = 16_384
+#: Record files are written in so many rounds, each of which shuffles its own shards only.
+WRITE_ROUNDS = 4
 #: What a record says about its ids, and how many characters each takes.
 ORIGIN = {"doc_id": 20, "piece": 10, "n_tokens": 5}
 
@@ -135,20 +137,25 @@ def in_training_order(sequences: DataFrame, key: int, shard_records: int = SHARD
         part, row = np.divmod(at.to_numpy(), 1 << 33)
         return pd.Series(permuted(before[part] + row, size, key))
 
-    placed = sequences.withColumn("slot", slot("at")).drop("at").withColumn("shard", F.floor(F.col("slot") / shard_records).cast("int"))
+    # Spark works out a function again for each filter on its result, unless it's called nondeterministic.
+    placed = sequences.withColumn("slot", slot.asNondeterministic()("at")).drop("at").withColumn("shard", F.floor(F.col("slot") / shard_records).cast("int"))
     return placed.repartitionById(max(1, -(-size // shard_records)), "shard").sortWithinPartitions("shard", "slot")
 
 
-def write_records(ordered: DataFrame, folder: str, length: int = SEQUENCE_TOKENS) -> None:
+def write_records(ordered: DataFrame, folder: str, length: int = SEQUENCE_TOKENS, rounds: int = 1) -> None:
     """Write each shard as a file of records: ``length`` ids, filled up with zeros, what they are, and a line break.
 
     The columns of ORIGIN follow the ids as text of fixed width, a null as spaces.  The record of a slot
-    starts at ``(slot - first slot of the shard) * record_bytes(length)``.
+    starts at ``(slot - first slot of the shard) * record_bytes(length)``.  Each of the ``rounds`` works out
+    ``ordered`` for its share of the shards.
     """
     ordered = ordered.withColumn("n_tokens", (F.octet_length("tokens") / 2).cast("int"))
     origin = [F.lpad(F.coalesce(F.col(c).cast("string"), F.lit("")), width, " ") for c, width in ORIGIN.items()]
     record = F.concat(F.rpad("tokens", 2 * length, F.lit(b"\0")).cast("string"), *origin)
-    ordered.select("shard", record.alias("record")).write.partitionBy("shard").text(folder)
+    records = ordered.select("shard", record.alias("record"))
+    for part in range(rounds):
+        share = records.where(F.col("shard") % rounds == part) if rounds > 1 else records
+        share.write.mode("append" if part else "errorifexists").partitionBy("shard").text(folder)
 
 
 def record_bytes(length: int = SEQUENCE_TOKENS) -> int:
@@ -186,7 +193,10 @@ def ordered_documents(docs: DataFrame, ranks_path: str, key: int = 20_240_601, f
     folder = folder or f"{shared_folder(spark)}/training-order-{os.urandom(8).hex()}"
     sequences = token_sequences(docs, read_ranks(ranks_path))
     sequences.withColumn("at", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/sequences")
-    write_records(in_training_order(spark.read.parquet(f"{folder}/sequences"), key), f"{folder}/records")
+    # A round's shuffle files go when it ends, so that the disk never holds all sequences three times.
+    writing = spark.newSession()
+    writing.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+    write_records(in_training_order(writing.read.parquet(f"{folder}/sequences"), key), f"{folder}/records", rounds=WRITE_ROUNDS)
     return read_records(spark, f"{folder}/records")
 
 

@@ -134,6 +134,18 @@ def test_ordered_documents_are_written_as_records(spark, tmp_path):
     assert sorted((str(r["doc_id"]), r["piece"], r["n_tokens"]) for r in found) == [("-5", 0, 1), (str(-(2**63)), 0, 512), (str(-(2**63)), 1, 89), ("None", 0, 2)]
 
 
+def test_writing_records_leaves_no_shuffle_files(spark, tmp_path):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.endswith(".data")}
+
+    (tmp_path / "ranks").write_bytes(b"".join(base64.b64encode(bytes([i])) + b" %d\n" % i for i in range(256)))
+    before = shuffled()
+    rows = ordered_documents(spark.range(100_000).selectExpr("id as doc_id", "string(id) as text"), str(tmp_path / "ranks"))
+    assert shuffled() <= before
+    assert [r["slot"] for r in rows.select("slot").orderBy("slot").collect()] == list(range(100_000))
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-60, 60, (300, 12))
