@@ -1,8 +1,8 @@
 """Report every bill that is still unpaid when it falls due, once, from two streams.
 
-Bills and payments are followed per user, with a timer at the next bill's due time.  The timer fires once both
-feeds have passed that time, so a bill is decided when no payment that counts can still arrive.  Each state
-costs far more to visit than a row, hence one per user rather than one per bill.
+Bills and payments are followed per group of users, with a timer at the next bill's due time.  The timer fires once
+both feeds have passed that time, so a bill is decided when no payment that counts can still arrive.  Each state
+costs far more to visit than a row, hence one per group rather than one per user or bill.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from histovault.sources.store import new_state_root
 from histovault.streaming.store_stream import staged_stream
 
 DAYS_TO_PAY = 60
+#: Users are dealt into so many groups by hash.  A stream that goes on from a checkpoint needs the number it began with.
+USER_GROUPS = 4096
 
 _DUE = timedelta(days=DAYS_TO_PAY) // timedelta(microseconds=1)
-_STATE = "periods string"
-_MOVE = ["billing_period", "arrived", "is_bill", "pays", "service", "tariff", "created", "cents"]
+_STATE = "users string"
+_MOVE = ["user", "billing_period", "arrived", "is_bill", "pays", "service", "tariff", "created", "cents"]
 _UNPAID = "user_id long, billing_period string, due long, cents long"
 
 
@@ -42,15 +44,19 @@ def _moves(stream: DataFrame, details: dict[str, Column]) -> DataFrame:
     so their event time is a millisecond later and the watermark as much behind.
     """
     arrival = _instant("load_dttm")
-    rows = stream.select("user_id", F.replace("billing_period", F.lit("-"), F.lit("")).alias("billing_period"), F.unix_micros(arrival).alias("arrived"),
+    group = F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("user_group")
+    user = F.coalesce(F.col("user_id").cast("string"), F.lit("")).alias("user")
+    rows = stream.select(group, user, F.replace("billing_period", F.lit("-"), F.lit("")).alias("billing_period"), F.unix_micros(arrival).alias("arrived"),
                          *[value.alias(name) for name, value in details.items()], (arrival + F.expr("INTERVAL 0.001 SECOND")).alias("seen"))
     return rows.withWatermark("seen", "1 millisecond")
 
 
-def _take_in(periods: dict[str, list], move: tuple) -> None:
-    """Add one row to what is known of its period; nothing changes once the bill is decided."""
-    period, arrived, is_bill, pays, service, tariff, created, cents = move
-    known = periods.setdefault(period, [None, None, []])
+def _take_in(users: dict[str, dict[str, list]], move: tuple) -> None:
+    """Add one row to what is known of its user and period; nothing changes once the bill is decided."""
+    user, period, arrived, is_bill, pays, service, tariff, created, cents = move
+    if not (is_bill or pays):
+        return
+    known = users.setdefault(user, {}).setdefault(period, [None, None, []])
     if known is None:
         return
     due, paid, lines = known
@@ -71,31 +77,33 @@ def _asked(due: int, lines: list[list]) -> int:
 
 
 def _follow(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a user's new rows; give the bills that are due and unpaid.
+    """Take in the new rows of a group of users; give the bills that are due and unpaid.
 
-    The state has an entry per billing period: due time, earliest payment and lines, null once decided.  It
-    stays, as a line that comes later doesn't make a new bill.
+    The state has an entry per user and billing period: due time, earliest payment and lines, null once decided.
+    It stays, as a line that comes later doesn't make a new bill.
     """
-    periods = json.loads(state.get[0]) if state.exists else {}
+    users = json.loads(state.get[0]) if state.exists else {}
     if not state.hasTimedOut:
         for part in rows:
             for move in zip(*(part[c].tolist() for c in _MOVE)):
-                _take_in(periods, move)
+                _take_in(users, move)
     watermark, unpaid, timers = state.getCurrentWatermarkMs(), [], []
-    for period, known in periods.items():
-        if known and known[0] is not None:
-            due, paid, lines = known
-            if due // 1000 >= watermark:
-                timers.append(due // 1000)
-                continue
-            if paid is None or paid > due:
-                unpaid.append((key[0], period, due, _asked(due, lines)))
-            periods[period] = None
-    state.update((json.dumps(periods),))
+    for user, periods in users.items():
+        for period, known in periods.items():
+            if known and known[0] is not None:
+                due, paid, lines = known
+                if due // 1000 >= watermark:
+                    timers.append(due // 1000)
+                    continue
+                if paid is None or paid > due:
+                    unpaid.append((int(user) if user else None, period, due, _asked(due, lines)))
+                periods[period] = None
+    state.update((json.dumps(users),))
     if timers:
         state.setTimeoutTimestamp(min(timers))
     if unpaid:
-        yield pd.DataFrame(unpaid, columns=["user_id", "billing_period", "due", "cents"])
+        # As objects, whole numbers stay exact beside a null.
+        yield pd.DataFrame(unpaid, columns=["user_id", "billing_period", "due", "cents"], dtype=object)
 
 
 def unpaid_bills(bills: DataFrame, payments: DataFrame) -> DataFrame:
@@ -107,12 +115,12 @@ def unpaid_bills(bills: DataFrame, payments: DataFrame) -> DataFrame:
     """
     cents = (F.col("sum") * 100).cast("long")
     created = F.unix_micros(_instant("created_at"))
-    nothing = {"service": F.lit(None).cast("string"), "tariff": F.lit(None).cast("string"), "created": F.lit(None).cast("long"), "cents": F.lit(None).cast("long")}
+    nothing = {"service": F.lit(None).cast("string"), "tariff": F.lit(None).cast("string"), "created": F.lit(0).cast("long"), "cents": F.lit(0).cast("long")}
     lines = _moves(bills, {"is_bill": F.lit(True), "pays": F.lit(False), "service": F.col("service"), "tariff": F.col("tariff"), "created": created, "cents": cents})
     # Payments that don't count stay among the rows, as they too show how far the feed has come.
     pays = F.expr("coalesce(sum > 0 and user_id is not null and billing_period is not null, false)")
     paid = _moves(payments, {"is_bill": F.lit(False), "pays": pays, **nothing})
-    found = lines.unionByName(paid).groupBy("user_id").applyInPandasWithState(_follow, _UNPAID, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    found = lines.unionByName(paid).groupBy("user_group").applyInPandasWithState(_follow, _UNPAID, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     due = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, due / 1000000BD)")
     return found.select("user_id", "billing_period", due.alias("due_at"), (F.col("cents").cast("decimal(36,0)") / 100).cast("decimal(38,2)").alias("billed"))
 

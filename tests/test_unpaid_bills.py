@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import diff, duck
-from histovault.streaming.unpaid_bills import UNPAID_BILLS, start_unpaid_bills, unpaid_bills_stream
+from histovault.sources.staging import table_path
+from histovault.streaming.unpaid_bills import UNPAID_BILLS, USER_GROUPS, start_unpaid_bills, unpaid_bills_stream
 from staging_builder import ts, write_staging
 
 
@@ -52,3 +53,17 @@ def test_what_counts_as_paid(spark, tmp_path):
     found = unpaid_bills_stream(spark, folder).orderBy("billing_period").collect()
     assert [tuple(r) for r in found] == [(1, "201303", ts("2013-04-02"), Decimal(10)), (1, "201304", ts("2013-04-02"), Decimal(30)),
                                          (1, "201305", ts("2013-07-31"), Decimal(10))]
+
+
+def test_many_users_share_few_states(spark, tmp_path):
+    users = range(2**60, 2**60 + USER_GROUPS + 1000)
+    bills = [dict(user_id=u, billing_period="2013-01", created_at=ts("2013-02-01"), sum=Decimal(u % 2**40) / 100) for u in users]
+    bills.append(dict(user_id=1, billing_period="2014-01", created_at=ts("2014-01-01"), sum=Decimal(1)))
+    paid = [dict(user_id=u, billing_period="2013-01", pay_date=ts("2013-03-01"), sum=Decimal(1)) for u in users[::2]]
+    paid.append(dict(user_id=None, billing_period="2014-01", pay_date=ts("2014-01-01"), sum=Decimal(1)))
+    folder = write_staging(str(tmp_path), stg_billing=bills, stg_payment=paid)
+    stream = start_unpaid_bills(spark, *(table_path(folder, t) for t in ("stg_billing", "stg_payment")), str(tmp_path / "out"))
+    stream.awaitTermination()
+    assert 0 < stream.lastProgress["stateOperators"][0]["numRowsTotal"] <= USER_GROUPS
+    found = spark.read.parquet(str(tmp_path / "out/bills")).orderBy("user_id").collect()
+    assert [(r["user_id"], r["billed"]) for r in found] == [(u, Decimal(u % 2**40) / 100) for u in users[1::2]]
